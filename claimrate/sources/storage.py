@@ -6,7 +6,9 @@ the driver and to the executors, whatever the scheme.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -40,15 +42,47 @@ def join_path(*parts: str) -> str:
     return out
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs that need working space (cut lineage, staging tables, default model
-    stores) put it under this folder. It must be set on the session, as it is
-    on a cluster; a missing setting is an error rather than a silent fall back
-    to a machine-local folder.
+    Jobs put working data (cut lineage, staging tables, default model stores)
+    under it. The setting is read from the session (``spark.checkpoint.dir``,
+    or a checkpoint folder set on the context). Only a local session without
+    one gets a fresh folder of its own, kept for the session's life; a cluster
+    session without it is an error, never a silent fall back to a
+    machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working data")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working data")
+        root = tempfile.mkdtemp(prefix="claimrate-")
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(join_path(str(root), "checkpoints"))
     return str(root)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A lost executor then re-reads the checkpoint instead of recomputing the
+    plan from the source.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Length and modification time of every file under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    it = fs.listFiles(hpath, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return ";".join(sorted(parts))
