@@ -247,3 +247,70 @@ def holdout_report(model: ForestModel, test: DataFrame) -> DataFrame:
         "total_weight",
         "r2",
     )
+
+
+def indicator_vector(vocab: Vocabulary, extra: tuple[str, ...] = ()) -> F.Column:
+    """The one-hot vector (levels the vocabulary lacks give zeros), then ``extra`` numeric columns.
+
+    A dense MLlib vector, for estimators that need a feature column.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    parts = []
+    for b, pos_col in enumerate(vocab.position_columns(strict=False)):
+        off, size = vocab.offsets[b], vocab.sizes[b]
+        parts += [(pos_col == F.lit(off + i)).cast("double") for i in range(size)]
+    parts += [F.col(c).cast("double") for c in extra]
+    return array_to_vector(F.array(*parts))
+
+
+def numeric_passthrough_forest(
+    spark: SparkSession,
+    data_dir: str,
+    num_trees: int = 20,
+    max_depth: int = 5,
+    seed: int = DEFAULT_SEED,
+    partitions: int = 8,
+) -> DataFrame:
+    """The forest with the five numeric columns appended to the indicators, fitted with MLlib.
+
+    Numeric inputs break the cell structure, so this variant uses MLlib's
+    weighted random forest (every feature tried at each split; numeric
+    thresholds from MLlib's binning). Its resampling depends on row layout,
+    so rows are hash-partitioned and sorted by key first: the same seed and
+    rows give the same forest however the input arrived. Rows with a NULL in
+    a numeric input are skipped and counted, never imputed.
+    """
+    from pyspark.ml.regression import RandomForestRegressor
+
+    ts = TrainingSet(spark, data_dir)
+    vocab = ts.vocabulary
+    numerics = tuple(COLS.numerics)
+    has_null = F.lit(False)
+    for c in numerics:
+        has_null = has_null | F.col(c).isNull()
+
+    def prepared(df: DataFrame) -> DataFrame:
+        return ts.labelled(df).withColumn("features", indicator_vector(vocab, numerics))
+
+    train = prepared(ts.train.where(~has_null)).repartition(partitions, COLS.key).sortWithinPartitions(COLS.key)
+    test = prepared(ts.test.where(~has_null))
+    skipped = ts.split.where(has_null).count()
+    forest = RandomForestRegressor(
+        featuresCol="features",
+        labelCol=COLS.label,
+        weightCol=COLS.exposure,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        seed=seed,
+        featureSubsetStrategy="all",
+    ).fit(train)
+    r2 = r2_frame(forest.transform(test), COLS.label, "prediction", COLS.exposure)
+    n_train = train.count()
+    return r2.select(
+        F.lit(vocab.size + len(numerics)).cast("int").alias("vector_size"),
+        F.lit(n_train).cast("bigint").alias("n_train_used"),
+        F.col("n").cast("bigint").alias("n_test_scored"),
+        F.lit(skipped).cast("bigint").alias("n_skipped"),
+        "r2",
+    )

@@ -64,23 +64,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     case and white space; an empty name (the unnamed index column) is "".
     """
     first = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("h"))
-    names = F.transform(split_fields(F.col("h.line")), lambda x: F.coalesce(x, F.lit("")))
-    # The parser returns a fixed-width array; keep only the header's own fields.
-    n_fields = F.least(_header_field_count(F.col("h.line")), F.lit(MAX_FIELDS))
+    parsed = split_fields(F.col("h.line"))
+    # The parser returns a fixed-width array; the header ends at its last named field.
+    n_fields = F.array_max(F.transform(parsed, lambda x, i: F.when(x.isNotNull(), i + 1)))
+    names = F.transform(parsed, lambda x: F.coalesce(x, F.lit("")))
     return first.select(
         "file_name",
         F.col("h.line_no").alias("header_line_no"),
-        F.slice(names, 1, n_fields).alias("header"),
+        F.slice(names, 1, F.coalesce(n_fields, F.lit(0))).alias("header"),
     )
 
 
-def _header_field_count(line: Column) -> Column:
-    """Number of fields on a header line: one more than its separators outside quotes."""
-    # Remove quoted sections (which may hold commas), then count the commas left.
-    unquoted = F.regexp_replace(line, '"([^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-
-
 def _null_if_token(value: Column) -> Column:
     return F.when(value.isNull() | value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
@@ -99,13 +93,14 @@ def parse_policy_lines(
     records = lines.join(headers, "file_name").where(
         (F.col("line_no") > F.col("header_line_no")) & ~_is_blank(F.col("line"))
     )
-    fields = split_fields(F.col("line"))
+    # Parse each line once into its own column; names then bind by position lookups on it.
+    parsed = records.select("file_name", "line_no", "header", split_fields(F.col("line")).alias("_fields"))
     out = [F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no")]
     for name in columns:
         pos = F.array_position(F.col("header"), F.lit(name))
-        value = F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+        value = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
         out.append(_null_if_token(value).alias(name))
-    return records.select(*out)
+    return parsed.select(*out)
 
 
 def header_report(
