@@ -36,7 +36,7 @@ MIN_BUCKET_DIGITS = 2
 MAX_BUCKET_DIGITS = 5
 
 
-def test_count(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
+def holdout_count(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
     """``ceil(test_fraction * n)`` in exact arithmetic (0.2 * 15 is 3, not 4)."""
     return math.ceil(Fraction(str(test_fraction)) * n)
 
@@ -70,7 +70,7 @@ def rank_split(
     size the test set and the buckets.
     """
     n = df.count()
-    n_test = test_count(n, test_fraction)
+    n_test = holdout_count(n, test_fraction)
     m = n - n_test
     digits = bucket_digits(n)
     key = F.col(cols.key)
