@@ -89,24 +89,24 @@ def grow_tree(pos: np.ndarray, S: np.ndarray, W: np.ndarray, N: np.ndarray, max_
     ``pos`` holds each cell's active position per block (shape cells x blocks).
     Heap ids: the root is 1 and node ``i`` has children ``2i`` (indicator 0)
     and ``2i + 1`` (indicator 1). Every node keeps its ``S / W`` prediction,
-    so a tree can be cut at any depth.
+    so a tree can be cut at any depth. Levels are grown breadth first; each
+    live cell carries the dense index of its node within the level, so the
+    per-level sums are plain ``bincount`` calls.
     """
     m, n_blocks = pos.shape
-    node = np.ones(m, dtype=np.int64)
     live = np.arange(m)
+    slot = np.zeros(m, dtype=np.int64)
+    ids = np.ones(1, dtype=np.int64)
     ids_out, depth_out, split_out, s_out, w_out, n_out = [], [], [], [], [], []
     for depth in range(max_depth + 1):
-        if live.size == 0:
-            break
-        ids, inv = np.unique(node[live], return_inverse=True)
         k = ids.size
         s_live, w_live, n_live = S[live], W[live], N[live]
-        Sn = np.bincount(inv, weights=s_live, minlength=k)
-        Wn = np.bincount(inv, weights=w_live, minlength=k)
-        Nn = np.bincount(inv, weights=n_live, minlength=k)
+        Sn = np.bincount(slot, weights=s_live, minlength=k)
+        Wn = np.bincount(slot, weights=w_live, minlength=k)
+        Nn = np.bincount(slot, weights=n_live, minlength=k)
         split = np.full(k, -1, dtype=np.int64)
         if depth < max_depth:
-            flat = (inv[:, None] * n_pos + pos[live]).ravel()
+            flat = (slot[:, None] * n_pos + pos[live]).ravel()
             size = k * n_pos
             S1 = np.bincount(flat, weights=np.repeat(s_live, n_blocks), minlength=size).reshape(k, n_pos)
             W1 = np.bincount(flat, weights=np.repeat(w_live, n_blocks), minlength=size).reshape(k, n_pos)
@@ -127,12 +127,18 @@ def grow_tree(pos: np.ndarray, S: np.ndarray, W: np.ndarray, N: np.ndarray, max_
         s_out.append(Sn)
         w_out.append(Wn)
         n_out.append(Nn)
-        sp = split[inv]
+        is_split = split >= 0
+        if not is_split.any():
+            break
+        # Children of the j-th splitting node take dense slots 2r and 2r + 1 (r = its rank).
+        rank = np.cumsum(is_split) - 1
+        sp = split[slot]
         go = sp >= 0
-        nxt = live[go]
-        right = (pos[nxt] == sp[go][:, None]).any(axis=1)
-        node[nxt] = 2 * node[nxt] + right
-        live = nxt
+        right = (pos[live[go]] == sp[go][:, None]).any(axis=1)
+        slot = 2 * rank[slot[go]] + right
+        live = live[go]
+        parents = ids[is_split]
+        ids = np.stack([2 * parents, 2 * parents + 1], axis=1).ravel()
     S_all, W_all = np.concatenate(s_out), np.concatenate(w_out)
     return {
         "node": np.concatenate(ids_out),

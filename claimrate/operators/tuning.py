@@ -14,7 +14,7 @@ per (fold, cell) to their count, mean label and centred sum of squares, and
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -61,6 +61,58 @@ def _trees_per_block(num_trees: tuple[int, ...]) -> int:
     return max(b for b in range(1, min(g, TREES_PER_BLOCK) + 1) if g % b == 0)
 
 
+def _score_block(
+    train_pdf: pd.DataFrame, val_pdf: pd.DataFrame, pcols: list[str], depths: list[int], n_pos: int
+) -> pd.DataFrame:
+    """Grow one block of trees for every fold and sum their predictions on the fold's cells.
+
+    ``train_pdf`` holds the block's resampled sums per (fold, tree, cell);
+    fold k's training sums are the totals minus fold k's own. ``val_pdf``
+    lists each fold's validation cells.
+    """
+    val_pdf = val_pdf.rename(columns={"_vfold": "_fold", "_vblock": "_block", **{f"_v{c}": c for c in pcols}})
+    if val_pdf.empty or train_pdf.empty:
+        return pd.DataFrame({"_fold": [], **{c: [] for c in pcols}, "_block": [], "depth": [], "pred_sum": []})
+    block = int(val_pdf["_block"].iloc[0])
+    folds = sorted(int(k) for k in val_pdf["_fold"].unique())
+    val_pos = {k: val_pdf.loc[val_pdf["_fold"] == k, pcols].to_numpy(np.int64) for k in folds}
+    acc = {k: np.zeros((len(val_pos[k]), len(depths))) for k in folds}
+    kmax = max(max(folds), int(train_pdf["_fold"].max())) + 1
+    all_pos = train_pdf[pcols].to_numpy(np.int64)
+    trees = train_pdf["tree"].to_numpy(np.int64)
+    fold_idx = train_pdf["_fold"].to_numpy(np.int64)
+    S_all, W_all, N_all = (train_pdf[c].to_numpy(np.float64) for c in ("S", "W", "N"))
+    order = np.argsort(trees, kind="stable")
+    bounds = np.flatnonzero(np.diff(trees[order])) + 1
+    for rows in np.split(order, bounds):
+        cells, inv = np.unique(all_pos[rows], axis=0, return_inverse=True)
+        inv = inv.reshape(-1)
+        flat = fold_idx[rows] * len(cells) + inv
+        size = kmax * len(cells)
+        FS = np.bincount(flat, weights=S_all[rows], minlength=size).reshape(kmax, -1)
+        FW = np.bincount(flat, weights=W_all[rows], minlength=size).reshape(kmax, -1)
+        FN = np.bincount(flat, weights=N_all[rows], minlength=size).reshape(kmax, -1)
+        tS, tW, tN = FS.sum(0), FW.sum(0), FN.sum(0)
+        for k in folds:
+            S, W, N = tS - FS[k], tW - FW[k], tN - FN[k]
+            keep = N > 0.5
+            if not keep.any():
+                continue
+            nodes = grow_tree(cells[keep], S[keep], W[keep], N[keep], max(depths), n_pos)
+            acc[k] += route(nodes["node"], nodes["split_position"], nodes["prediction"], val_pos[k], depths)
+    frames = []
+    for k in folds:
+        for di, d in enumerate(depths):
+            frame = pd.DataFrame(val_pos[k], columns=pcols)
+            frame.insert(0, "_fold", k)
+            frame["_block"] = block
+            frame["depth"] = d
+            frame["pred_sum"] = acc[k][:, di]
+            frames.append(frame)
+    out = pd.concat(frames, ignore_index=True)
+    return out.astype({"_fold": "int32", "_block": "int32", "depth": "int32", **{c: "int32" for c in pcols}})
+
+
 def cross_validate(
     train: DataFrame,
     vocab: Vocabulary,
@@ -109,43 +161,7 @@ def cross_validate(
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_vblock"),
     )
 
-    def score_block(train_pdf: pd.DataFrame, val_pdf: pd.DataFrame) -> pd.DataFrame:
-        if val_pdf.empty or train_pdf.empty:
-            return pd.DataFrame({"_fold": [], **{c: [] for c in pcols}, "_block": [], "depth": [], "pred_sum": []})
-        val_pdf = val_pdf.rename(columns={"_vfold": "_fold", "_vblock": "_block", **{f"_v{c}": c for c in pcols}})
-        block = int(val_pdf["_block"].iloc[0])
-        folds = sorted(int(k) for k in val_pdf["_fold"].unique())
-        val_pos = {k: val_pdf.loc[val_pdf["_fold"] == k, pcols].to_numpy(np.int64) for k in folds}
-        acc = {k: np.zeros((len(val_pos[k]), len(depths))) for k in folds}
-        for _, g in train_pdf.groupby("tree", sort=True):
-            cells, inv = _cells_of(g, pcols)
-            fold_idx = g["_fold"].to_numpy(np.int64)
-            kmax = max(max(folds), int(fold_idx.max())) + 1
-            shape = (kmax, len(cells))
-            FS, FW, FN = np.zeros(shape), np.zeros(shape), np.zeros(shape)
-            np.add.at(FS, (fold_idx, inv), g["S"].to_numpy())
-            np.add.at(FW, (fold_idx, inv), g["W"].to_numpy())
-            np.add.at(FN, (fold_idx, inv), g["N"].to_numpy())
-            tS, tW, tN = FS.sum(0), FW.sum(0), FN.sum(0)
-            for k in folds:
-                S, W, N = tS - FS[k], tW - FW[k], tN - FN[k]
-                keep = N > 0.5
-                if not keep.any():
-                    continue
-                nodes = grow_tree(cells[keep], S[keep], W[keep], N[keep], max(depths), n_pos)
-                acc[k] += route(nodes["node"], nodes["split_position"], nodes["prediction"], val_pos[k], depths)
-        frames = []
-        for k in folds:
-            q = len(val_pos[k])
-            for di, d in enumerate(depths):
-                frame = pd.DataFrame(val_pos[k], columns=pcols)
-                frame.insert(0, "_fold", k)
-                frame["_block"] = block
-                frame["depth"] = d
-                frame["pred_sum"] = acc[k][:, di] if q else []
-                frames.append(frame)
-        out = pd.concat(frames, ignore_index=True)
-        return out.astype({"_fold": "int32", "_block": "int32", "depth": "int32", **{c: "int32" for c in pcols}})
+    score_block = partial(_score_block, pcols=pcols, depths=depths, n_pos=n_pos)
 
     out_schema = T.StructType(
         [T.StructField("_fold", T.IntegerType())]
@@ -157,10 +173,10 @@ def cross_validate(
         ]
     )
     ship_package_code()
-    partial = sums.groupBy("_block").cogroup(val_keys.groupBy("_vblock")).applyInPandas(score_block, out_schema)
+    block_preds = sums.groupBy("_block").cogroup(val_keys.groupBy("_vblock")).applyInPandas(score_block, out_schema)
 
     # Candidate predictions per (fold, cell): mean of the first num_trees trees at its depth.
-    per_trees = partial.groupBy("_fold", *pcols, "depth").agg(
+    per_trees = block_preds.groupBy("_fold", *pcols, "depth").agg(
         *[
             (F.sum(F.when(F.col("_block") < F.lit(t // per_block), F.col("pred_sum"))) / F.lit(float(t))).alias(
                 f"_t{t}"

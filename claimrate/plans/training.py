@@ -148,12 +148,19 @@ def build_claim_frequency_model(
         set_aside_path=join_path(run, "set_aside"),
     )
     save_training(spark, result, location)
+    _MEMO[_model_key(spark, data_dir, seed, num_trees, max_depths)] = result
     return spark.createDataFrame([result.report], REPORT_SCHEMA)
 
 
 _MEMO: dict[str, TrainingResult] = {}
 
 
+def _model_key(spark: SparkSession, data_dir: str, seed: int, num_trees, max_depths) -> str:
+    source = tables.table_path(data_dir, "policy_records")
+    key = "|".join([source, file_fingerprint(spark, source), str(seed), repr(tuple(num_trees)), repr(tuple(max_depths)), "v1"])
+    return hashlib.sha256(key.encode()).hexdigest()[:16]
+
+
 def trained_model(
     spark: SparkSession,
     data_dir: str,
@@ -167,9 +174,7 @@ def trained_model(
     the policy table's files and the training parameters; a later scoring job
     over the same table loads it instead of training again.
     """
-    source = tables.table_path(data_dir, "policy_records")
-    key = "|".join([source, file_fingerprint(spark, source), str(seed), repr(num_trees), repr(max_depths), "v1"])
-    digest = hashlib.sha256(key.encode()).hexdigest()[:16]
+    digest = _model_key(spark, data_dir, seed, num_trees, max_depths)
     if digest in _MEMO:
         return _MEMO[digest]
     path = join_path(scratch_root(spark), "models", f"{DEFAULT_MODEL_NAME}_{digest}")
