@@ -1,11 +1,6 @@
-"""Column expressions and aggregates: rates, hashing, bootstrap draws, R^2."""
+"""Column expressions and aggregates: rates, split hashing, R^2."""
 
-from claimrate.functions.expressions import (
-    claim_frequency,
-    poisson_one_count,
-    split_hash,
-    unit_uniform,
-)
+from claimrate.functions.expressions import claim_frequency, split_hash
 from claimrate.functions.metrics import r2_frame
 
-__all__ = ["claim_frequency", "poisson_one_count", "r2_frame", "split_hash", "unit_uniform"]
+__all__ = ["claim_frequency", "r2_frame", "split_hash"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,37 +23,6 @@ def split_hash(key: str | Column, salt: str) -> Column:
     return F.md5(F.concat(F.lit(salt), key.cast("string")))
 
 
-def unit_uniform(*cols: Column) -> Column:
-    """A uniform number in [0, 1) drawn from a 64-bit hash of the inputs.
-
-    The value depends only on the inputs, never on partitioning or on the
-    order in which rows arrive, so the same inputs always draw the same number.
-    """
-    bits = F.shiftrightunsigned(F.xxhash64(*cols), 11)
-    return bits.cast("double") / F.lit(float(2**53))
-
-
-def poisson_one_count(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) applied to a uniform ``u``.
-
-    This is the per-row bootstrap multiplicity: each row enters a tree's
-    resample 0, 1, 2, ... times with Poisson(1) probabilities. The thresholds
-    are the Poisson(1) cumulative probabilities, generated from the formula
-    until they reach 1 in double precision.
-    """
-    expr = None
-    cdf = 0.0
-    k = 0
-    while True:
-        cdf += math.exp(-1.0) / math.factorial(k)
-        if cdf >= 1.0 - 2.0**-53 or k >= 20:
-            break
-        branch = (u < F.lit(cdf), F.lit(k))
-        expr = F.when(*branch) if expr is None else expr.when(*branch)
-        k += 1
-    return expr.otherwise(F.lit(k))
-
-
 def null_safe_rows_equal(left: Column, right: Column) -> Column:
     """Row equality where two NULLs are equal (``<=>`` on structs)."""
     return left.eqNullSafe(right)

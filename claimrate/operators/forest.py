@@ -12,8 +12,10 @@ How it runs on Spark:
 1. Bootstrap. Each row enters tree ``t``'s resample ``m`` times, ``m`` drawn
    from Poisson(1) by a hash of ``(seed, t, key)``: the same forest for the
    same seed and rows, however the input is partitioned. One pass over the
-   rows sums ``m * claims``, ``m * exposure`` and ``m`` per (tree, cell); the
-   aggregate combines map-side, so the shuffle carries cell sums, not rows.
+   rows sums ``m * claims``, ``m * exposure`` and ``m`` per (tree, cell). Each
+   task draws its rows' counts for all trees at once (vectorised NumPy) and
+   combines them per (cell, tree) before the shuffle, so the shuffle carries
+   cell sums, never rows times trees.
 2. Growth. Trees are grouped into blocks; each block's cell sums (bounded by
    trees per block x cells, not by rows) are grown level by level with
    vectorised NumPy inside ``applyInPandas``.
@@ -31,7 +33,9 @@ this to score a whole grid from one growth per fold.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -40,7 +44,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrate.config import DEFAULT_COLUMNS, PolicyColumns
-from claimrate.functions.expressions import poisson_one_count, unit_uniform
 from claimrate.operators.vocabulary import Vocabulary
 from claimrate.sources.storage import is_committed, join_path
 from claimrate.workers import ship_package_code
@@ -193,12 +196,27 @@ def leaf_path(node_id: int) -> str:
     return bits.replace("0", "L").replace("1", "R")
 
 
-def _cells_of(pdf: pd.DataFrame, pcols: list[str]):
-    pos = pdf[pcols].to_numpy(dtype=np.int64)
+def unique_cells(pos: np.ndarray, n_pos: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``pos`` (cells x blocks) and each row's index among them.
+
+    Positions (-1 to n_pos - 1) are packed into one 64-bit number per row when
+    they fit, which makes this a one-dimensional sort.
+    """
+    radix = n_pos + 1
+    if pos.shape[1] * math.log2(radix) < 62:
+        packed = np.zeros(pos.shape[0], dtype=np.int64)
+        for b in range(pos.shape[1]):
+            packed = packed * radix + (pos[:, b] + 1)
+        keys, first, inv = np.unique(packed, return_index=True, return_inverse=True)
+        return pos[first], inv.reshape(-1)
     cells, inv = np.unique(pos, axis=0, return_inverse=True)
     return cells, inv.reshape(-1)
 
 
+def _cells_of(pdf: pd.DataFrame, pcols: list[str], n_pos: int):
+    return unique_cells(pdf[pcols].to_numpy(dtype=np.int64), n_pos)
+
+
 # --------------------------------------------------------------------------
 # Spark plans
 # --------------------------------------------------------------------------
@@ -220,6 +238,97 @@ def require_trainable(rows: DataFrame, cols: PolicyColumns = DEFAULT_COLUMNS) ->
         )
 
 
+def _poisson_one_cdf() -> np.ndarray:
+    """Poisson(1) cumulative probabilities, from the formula, until they reach 1 in double precision."""
+    out, cdf, k = [], 0.0, 0
+    while True:
+        cdf += math.exp(-1.0) / math.factorial(k)
+        if cdf >= 1.0 - 2.0**-53 or k >= 20:
+            return np.array(out)
+        out.append(cdf)
+        k += 1
+
+
+_POISSON_ONE_CDF = _poisson_one_cdf()
+
+# SplitMix64 finaliser constants and the 64-bit golden-ratio increment.
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix64(z: np.ndarray) -> np.ndarray:
+    z = (z ^ (z >> np.uint64(30))) * _MIX1
+    z = (z ^ (z >> np.uint64(27))) * _MIX2
+    return z ^ (z >> np.uint64(31))
+
+
+def bootstrap_counts(keys: np.ndarray, num_trees: int, seed: int) -> np.ndarray:
+    """Poisson(1) resample counts, one row per key and one column per tree.
+
+    Each count is a function of ``(seed, tree, key)`` alone: a SplitMix64 hash
+    gives a uniform number, and the Poisson(1) inverse CDF turns it into a count.
+    """
+    with np.errstate(over="ignore"):
+        base = _mix64(keys.astype(np.int64).view(np.uint64) ^ _mix64(np.array([seed], dtype=np.int64).view(np.uint64)))
+        steps = (np.arange(1, num_trees + 1, dtype=np.uint64) * _GOLDEN)[None, :]
+        h = _mix64(base[:, None] + steps)
+    u = (h >> np.uint64(11)).astype(np.float64) / float(2**53)
+    return np.searchsorted(_POISSON_ONE_CDF, u, side="right").astype(np.float64)
+
+
+def _bootstrap_partition(batches, key_cols: list[str], key: str, claims: str, exposure: str, num_trees: int, seed: int):
+    """Resampled sums per (group, cell, tree) over one task's rows (map-side combine)."""
+    index: dict[tuple, int] = {}
+    group_rows: list[tuple] = []
+    parts = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        groups = pdf[key_cols].to_numpy(np.int64)
+        uniq, inv = np.unique(groups, axis=0, return_inverse=True)
+        inv = inv.reshape(-1)
+        m = bootstrap_counts(pdf[key].to_numpy(np.int64), num_trees, seed)
+        flat = (inv[:, None] * num_trees + np.arange(num_trees)[None, :]).ravel()
+        size = len(uniq) * num_trees
+        c = pdf[claims].to_numpy(np.float64)
+        e = pdf[exposure].to_numpy(np.float64)
+        S = np.bincount(flat, weights=(m * c[:, None]).ravel(), minlength=size).reshape(len(uniq), num_trees)
+        W = np.bincount(flat, weights=(m * e[:, None]).ravel(), minlength=size).reshape(len(uniq), num_trees)
+        N = np.bincount(flat, weights=m.ravel(), minlength=size).reshape(len(uniq), num_trees)
+        gids = np.empty(len(uniq), dtype=np.int64)
+        for i, row in enumerate(map(tuple, uniq)):
+            gid = index.get(row)
+            if gid is None:
+                gid = index[row] = len(group_rows)
+                group_rows.append(row)
+            gids[i] = gid
+        parts.append((gids, S, W, N))
+    if not group_rows:
+        return
+    S_all = np.zeros((len(group_rows), num_trees))
+    W_all = np.zeros_like(S_all)
+    N_all = np.zeros_like(S_all)
+    for gids, S, W, N in parts:
+        S_all[gids] += S
+        W_all[gids] += W
+        N_all[gids] += N
+    g_idx, t_idx = np.nonzero(N_all > 0.5)
+    keys_arr = np.array(group_rows, dtype=np.int64)[g_idx]
+    out = pd.DataFrame({c: keys_arr[:, j].astype(np.int32) for j, c in enumerate(key_cols)})
+    out["tree"] = t_idx.astype(np.int32)
+    out["S"] = S_all[g_idx, t_idx]
+    out["W"] = W_all[g_idx, t_idx]
+    out["N"] = N_all[g_idx, t_idx]
+    yield out
+
+
+def task_partitions(spark: SparkSession) -> int:
+    """Partitions for Python-heavy stages: the configured shuffle width, at least the core count."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, spark.sparkContext.defaultParallelism)
+
+
 def bootstrap_sums(
     rows: DataFrame,
     pcols: list[str],
@@ -229,7 +338,14 @@ def bootstrap_sums(
     group_cols: tuple[str, ...] = (),
     cols: PolicyColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
-    """Per (group, tree, cell): resampled claims ``S``, exposure ``W`` and rows ``N``."""
+    """Per (group, tree, cell): resampled claims ``S``, exposure ``W`` and rows ``N``.
+
+    With resampling, rows are first rebalanced by (group, cell) so each task
+    holds whole cells (adaptive execution splits a hot cell across tasks);
+    each task draws its rows' counts for all trees at once
+    (vectorised) and sums them per (group, cell, tree); Spark then adds the
+    tasks' sums. Without resampling it is one aggregate.
+    """
     claims = F.col(cols.claims).cast("double")
     exposure = F.col(cols.exposure).cast("double")
     keys = [*group_cols, *pcols]
@@ -240,21 +356,29 @@ def bootstrap_sums(
         return sums.select(
             *keys, F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree"), "S", "W", "N"
         )
-    exploded = rows.select(
-        *keys,
-        F.col(cols.key),
+    ship_package_code()
+    inputs = rows.select(
+        *[F.col(k).cast("int").alias(k) for k in keys],
+        F.col(cols.key).cast("long").alias("_key"),
         claims.alias("_c"),
         exposure.alias("_e"),
-        F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree"),
     )
-    draws = exploded.withColumn(
-        "_m", poisson_one_count(unit_uniform(F.lit(seed), F.col("tree"), F.col(cols.key)))
-    ).where(F.col("_m") > 0)
-    return draws.groupBy(*keys, "tree").agg(
-        F.sum(F.col("_m") * F.col("_c")).alias("S"),
-        F.sum(F.col("_m") * F.col("_e")).alias("W"),
-        F.sum("_m").cast("double").alias("N"),
+    schema = T.StructType(
+        [T.StructField(k, T.IntegerType()) for k in keys]
+        + [
+            T.StructField("tree", T.IntegerType()),
+            T.StructField("S", T.DoubleType()),
+            T.StructField("W", T.DoubleType()),
+            T.StructField("N", T.DoubleType()),
+        ]
+    )
+    # Co-locate each (group, cell) so a task's sums are nearly final; adaptive execution
+    # sizes these partitions and splits the partition of any hot cell (split sums still add up).
+    per_task = inputs.hint("rebalance", *keys).mapInPandas(
+        partial(_bootstrap_partition, key_cols=keys, key="_key", claims="_c", exposure="_e", num_trees=num_trees, seed=seed),
+        schema,
     )
+    return per_task.groupBy(*keys, "tree").agg(F.sum("S").alias("S"), F.sum("W").alias("W"), F.sum("N").alias("N"))
 
 
 def grow_forest(sums: DataFrame, pcols: list[str], n_pos: int, max_depth: int, per_block: int = TREES_PER_BLOCK) -> DataFrame:
@@ -265,7 +389,7 @@ def grow_forest(sums: DataFrame, pcols: list[str], n_pos: int, max_depth: int, p
     def grow_block(pdf: pd.DataFrame) -> pd.DataFrame:
         frames = []
         for tree, g in pdf.groupby("tree", sort=True):
-            cells, inv = _cells_of(g, pcols)
+            cells, inv = _cells_of(g, pcols, n_pos)
             S = np.bincount(inv, weights=g["S"].to_numpy(), minlength=len(cells))
             W = np.bincount(inv, weights=g["W"].to_numpy(), minlength=len(cells))
             N = np.bincount(inv, weights=g["N"].to_numpy(), minlength=len(cells))
@@ -278,6 +402,7 @@ def grow_forest(sums: DataFrame, pcols: list[str], n_pos: int, max_depth: int, p
 
     ship_package_code()
     blocked = sums.withColumn("_block", (F.col("tree") / F.lit(per_block)).cast("int"))
+    blocked = blocked.repartition(task_partitions(sums.sparkSession), "_block")
     return blocked.groupBy("_block").applyInPandas(grow_block, NODE_SCHEMA)
 
 

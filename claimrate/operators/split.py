@@ -8,7 +8,7 @@ order or the number of machines.
 
 A global ``row_number`` would put every row in one task. Instead rows go to
 buckets by the leading hex digits of their hash (uniform, so no bucket is
-hot); bucket sizes give running offsets (a table of at most 16^digits rows,
+hot); bucket sizes give running offsets (a table of at most 16^5 rows,
 broadcast), and a row's rank is its bucket offset plus its row number within
 the bucket.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrate.config import (
@@ -30,10 +30,9 @@ from claimrate.config import (
 )
 from claimrate.functions.expressions import split_hash
 
-# Target rows per ranking bucket, and the bounds on the hex digits used.
-ROWS_PER_BUCKET = 1 << 20
-MIN_BUCKET_DIGITS = 2
-MAX_BUCKET_DIGITS = 5
+# Hex digits of the hash that name a ranking bucket: at most 16^5 (about a million) buckets,
+# so the table of bucket offsets is small enough to broadcast at any input size.
+BUCKET_DIGITS = 5
 
 
 def holdout_count(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
@@ -41,18 +40,21 @@ def holdout_count(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
     return math.ceil(Fraction(str(test_fraction)) * n)
 
 
-def bucket_digits(n: int) -> int:
-    want = math.ceil(math.log(max(n, 1) / ROWS_PER_BUCKET, 16)) if n > ROWS_PER_BUCKET else 0
-    return min(MAX_BUCKET_DIGITS, max(MIN_BUCKET_DIGITS, want))
+def _holdout_count_col(n: Column, test_fraction: float) -> Column:
+    frac = Fraction(str(test_fraction))
+    # ceil(n * p / q) with integers only.
+    return F.floor((n * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) / F.lit(frac.denominator)).cast("long")
 
 
-def fold_of(train_pos, m: int, num_folds: int):
-    """Fold (1-based) of the ``train_pos``-th training row (1-based) of ``m``."""
-    q, r = divmod(m, num_folds)
+def fold_of(train_pos: Column, m, num_folds: int) -> Column:
+    """Fold (1-based) of the ``train_pos``-th training row (1-based) of ``m`` (an int or a Column)."""
+    m = F.lit(m) if isinstance(m, int) else m
+    q = F.floor(m / F.lit(num_folds)).cast("long")
+    r = (m - q * F.lit(num_folds)).cast("long")
     big = r * (q + 1)
     return (
-        F.when(train_pos <= big, F.floor((train_pos - 1) / F.lit(q + 1)) + 1)
-        .otherwise(F.lit(r) + F.floor((train_pos - big - 1) / F.lit(max(q, 1))) + 1)
+        F.when(train_pos <= big, F.floor((train_pos - 1) / (q + 1)) + 1)
+        .otherwise(r + F.floor((train_pos - big - 1) / F.greatest(q, F.lit(1))) + 1)
         .cast("int")
     )
 
@@ -66,15 +68,12 @@ def rank_split(
 ) -> DataFrame:
     """``df`` with ``split_rank``, ``is_test`` and ``fold`` (NULL for test rows).
 
-    Fails when the key is not unique among the input rows. Runs one count to
-    size the test set and the buckets.
+    Fails when the key is not unique among the input rows. The plan is lazy:
+    the row count comes from a scalar subquery over the bucket sizes, and the
+    input's shuffle is shared by the three uses of it.
     """
-    n = df.count()
-    n_test = holdout_count(n, test_fraction)
-    m = n - n_test
-    digits = bucket_digits(n)
     key = F.col(cols.key)
-    hashed = df.withColumn("_h", split_hash(cols.key, salt)).withColumn("_b", F.substring("_h", 1, digits))
+    hashed = df.withColumn("_h", split_hash(cols.key, salt)).withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_b",
@@ -83,6 +82,8 @@ def rank_split(
             F.lit(0),
         ).alias("_off"),
     )
+    n = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n")).scalar()
+    n_test = _holdout_count_col(n, test_fraction)
     within = Window.partitionBy("_b").orderBy("_h", cols.key)
     ranked = hashed.join(F.broadcast(offsets), "_b").select(
         *[F.col(c) for c in df.columns],
@@ -98,6 +99,6 @@ def rank_split(
         .otherwise(F.col("split_rank"))
         .cast("bigint"),
     ).drop("_prev")
-    is_test = F.col("split_rank") <= F.lit(n_test)
-    fold = F.when(~is_test, fold_of(F.col("split_rank") - F.lit(n_test), m, num_folds))
+    is_test = F.col("split_rank") <= n_test
+    fold = F.when(~is_test, fold_of(F.col("split_rank") - n_test, n - n_test, num_folds))
     return ranked.withColumn("is_test", is_test).withColumn("fold", fold)

@@ -32,13 +32,14 @@ from claimrate.functions.metrics import r2_from_sums
 from claimrate.operators.forest import (
     MAX_TREE_DEPTH,
     TREES_PER_BLOCK,
-    _cells_of,
     bootstrap_sums,
     cell_columns,
     encode_cells,
     grow_tree,
     require_trainable,
     route,
+    task_partitions,
+    unique_cells,
 )
 from claimrate.operators.vocabulary import Vocabulary
 from claimrate.workers import ship_package_code
@@ -71,8 +72,9 @@ def _score_block(
     lists each fold's validation cells.
     """
     val_pdf = val_pdf.rename(columns={"_vfold": "_fold", "_vblock": "_block", **{f"_v{c}": c for c in pcols}})
+    pred_cols = [f"_d{i}" for i in range(len(depths))]
     if val_pdf.empty or train_pdf.empty:
-        return pd.DataFrame({"_fold": [], **{c: [] for c in pcols}, "_block": [], "depth": [], "pred_sum": []})
+        return pd.DataFrame({"_fold": [], **{c: [] for c in pcols}, "_block": [], **{c: [] for c in pred_cols}})
     block = int(val_pdf["_block"].iloc[0])
     folds = sorted(int(k) for k in val_pdf["_fold"].unique())
     val_pos = {k: val_pdf.loc[val_pdf["_fold"] == k, pcols].to_numpy(np.int64) for k in folds}
@@ -85,8 +87,7 @@ def _score_block(
     order = np.argsort(trees, kind="stable")
     bounds = np.flatnonzero(np.diff(trees[order])) + 1
     for rows in np.split(order, bounds):
-        cells, inv = np.unique(all_pos[rows], axis=0, return_inverse=True)
-        inv = inv.reshape(-1)
+        cells, inv = unique_cells(all_pos[rows], n_pos)
         flat = fold_idx[rows] * len(cells) + inv
         size = kmax * len(cells)
         FS = np.bincount(flat, weights=S_all[rows], minlength=size).reshape(kmax, -1)
@@ -102,15 +103,14 @@ def _score_block(
             acc[k] += route(nodes["node"], nodes["split_position"], nodes["prediction"], val_pos[k], depths)
     frames = []
     for k in folds:
-        for di, d in enumerate(depths):
-            frame = pd.DataFrame(val_pos[k], columns=pcols)
-            frame.insert(0, "_fold", k)
-            frame["_block"] = block
-            frame["depth"] = d
-            frame["pred_sum"] = acc[k][:, di]
-            frames.append(frame)
+        frame = pd.DataFrame(val_pos[k], columns=pcols)
+        frame.insert(0, "_fold", k)
+        frame["_block"] = block
+        for di, c in enumerate(pred_cols):
+            frame[c] = acc[k][:, di]
+        frames.append(frame)
     out = pd.concat(frames, ignore_index=True)
-    return out.astype({"_fold": "int32", "_block": "int32", "depth": "int32", **{c: "int32" for c in pcols}})
+    return out.astype({"_fold": "int32", "_block": "int32", **{c: "int32" for c in pcols}})
 
 
 def cross_validate(
@@ -166,26 +166,31 @@ def cross_validate(
     out_schema = T.StructType(
         [T.StructField("_fold", T.IntegerType())]
         + [T.StructField(c, T.IntegerType()) for c in pcols]
-        + [
-            T.StructField("_block", T.IntegerType()),
-            T.StructField("depth", T.IntegerType()),
-            T.StructField("pred_sum", T.DoubleType()),
-        ]
+        + [T.StructField("_block", T.IntegerType())]
+        + [T.StructField(f"_d{i}", T.DoubleType()) for i in range(len(depths))]
     )
     ship_package_code()
-    block_preds = sums.groupBy("_block").cogroup(val_keys.groupBy("_vblock")).applyInPandas(score_block, out_schema)
+    parts = task_partitions(spark)
+    block_preds = (
+        sums.repartition(parts, "_block")
+        .groupBy("_block")
+        .cogroup(val_keys.repartition(parts, "_vblock").groupBy("_vblock"))
+        .applyInPandas(score_block, out_schema)
+    )
 
     # Candidate predictions per (fold, cell): mean of the first num_trees trees at its depth.
-    per_trees = block_preds.groupBy("_fold", *pcols, "depth").agg(
+    per_trees = block_preds.groupBy("_fold", *pcols).agg(
         *[
-            (F.sum(F.when(F.col("_block") < F.lit(t // per_block), F.col("pred_sum"))) / F.lit(float(t))).alias(
-                f"_t{t}"
+            (F.sum(F.when(F.col("_block") < F.lit(t // per_block), F.col(f"_d{i}"))) / F.lit(float(t))).alias(
+                f"_t{t}_d{i}"
             )
             for t in tree_counts
+            for i in range(len(depths))
         ]
     )
-    stack = ", ".join(f"{t}, _t{t}" for t in tree_counts)
-    cand_preds = per_trees.selectExpr("_fold", *pcols, "depth", f"stack({len(tree_counts)}, {stack}) as (num_trees, p)")
+    pairs = [(t, d, f"_t{t}_d{i}") for t in tree_counts for i, d in enumerate(depths)]
+    stack = ", ".join(f"{t}, {d}, {c}" for t, d, c in pairs)
+    cand_preds = per_trees.selectExpr("_fold", *pcols, f"stack({len(pairs)}, {stack}) as (num_trees, depth, p)")
     grid_df = spark.createDataFrame(
         [(c["candidate"], c["num_trees"], c["max_depth"]) for c in grid], "candidate int, num_trees int, depth int"
     )

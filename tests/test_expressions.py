@@ -1,7 +1,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from claimrate.functions.expressions import claim_frequency, poisson_one_count, split_hash, unit_uniform
+from claimrate.functions.expressions import claim_frequency, split_hash
+from claimrate.operators.forest import bootstrap_counts
 
 
 def test_claim_frequency_edge_cases(spark):
@@ -19,14 +20,13 @@ def test_split_hash_is_md5_of_salted_decimal_key(spark):
     assert got == hashlib.md5(b"split:1000002").hexdigest()
 
 
-def test_uniform_draws_repeat_and_poisson_counts_have_unit_mean(spark):
-    df = spark.range(200_000).select(
-        unit_uniform(F.lit(7), F.lit(3), F.col("id")).alias("u")
-    ).select("u", poisson_one_count(F.col("u")).alias("m"))
-    first = [r.u for r in df.limit(5).collect()]
-    again = [r.u for r in df.limit(5).collect()]
-    assert first == again
-    m = np.array([r.m for r in df.select("m").collect()])
-    assert abs(m.mean() - 1.0) < 0.01
-    assert abs(m.var() - 1.0) < 0.02
-    assert abs((m == 0).mean() - np.exp(-1)) < 0.005
+def test_bootstrap_counts_repeat_and_follow_poisson_one():
+    keys = np.arange(-50_000, 150_000, dtype=np.int64)
+    m = bootstrap_counts(keys, 3, seed=7)
+    assert np.array_equal(m, bootstrap_counts(keys, 3, seed=7))
+    assert np.array_equal(m[:, :2], bootstrap_counts(keys, 2, seed=7))
+    assert not np.array_equal(m, bootstrap_counts(keys, 3, seed=8))
+    for t in range(3):
+        col = m[:, t]
+        assert abs(col.mean() - 1.0) < 0.01 and abs(col.var() - 1.0) < 0.02
+        assert abs((col == 0).mean() - np.exp(-1)) < 0.005
