@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrate.sources import tables
 from claimrate.sources.policy_csv import (
+    file_headers,
     header_report,
     parse_policy_lines,
     project_policy_records,
@@ -36,8 +37,9 @@ def policy_schema_project(spark: SparkSession, data_dir: str) -> DataFrame:
     file and the column, before any row is produced.
     """
     lines = tables.policy_csv_lines(spark, data_dir)
-    require_declared_columns(lines)
-    return project_policy_records(parse_policy_lines(lines))
+    headers = file_headers(lines).persist()
+    require_declared_columns(lines, headers=headers)
+    return project_policy_records(parse_policy_lines(lines, headers=headers))
 
 
 def ingest_csv_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
@@ -49,8 +51,10 @@ def ingest_csv_lines(spark: SparkSession, lines: DataFrame, target: str) -> Data
     loads everything again, so no row appears twice.
     """
     if not is_committed(spark, target):
-        require_declared_columns(lines)
-        write_table_once(project_policy_records(parse_policy_lines(lines)), target)
+        headers = file_headers(lines).persist()
+        require_declared_columns(lines, headers=headers)
+        write_table_once(project_policy_records(parse_policy_lines(lines, headers=headers)), target)
+        headers.unpersist()
     return spark.read.parquet(target)
 
 

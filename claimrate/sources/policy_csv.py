@@ -35,7 +35,7 @@ NULL_TOKENS = (
     "#NA",
 )
 
-# Widest line the parser binds; fields past this are never bound to a name.
+# Widest header the parser reads; names past this field are not bound.
 MAX_FIELDS = 64
 
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -82,6 +82,7 @@ def _null_if_token(value: Column) -> Column:
 def parse_policy_lines(
     lines: DataFrame,
     columns: tuple[str, ...] = POLICY_COLUMN_NAMES + EXTRA_CSV_COLUMNS,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per record line: ``file_name``, ``line_no`` and ``columns`` as text.
 
@@ -89,12 +90,14 @@ def parse_policy_lines(
     a column the file's header lacks is NULL. Other values are kept byte for
     byte. Records sent again in a later file stay separate rows.
     """
-    headers = file_headers(lines)
+    headers = file_headers(lines).persist() if headers is None else headers
+    # Records are parsed as wide as the widest header: fields past it have no name to bind to.
+    width = headers.agg(F.max(F.size("header"))).collect()[0][0] or 1
     records = lines.join(headers, "file_name").where(
         (F.col("line_no") > F.col("header_line_no")) & ~_is_blank(F.col("line"))
     )
     # Parse each line once into its own column; names then bind by position lookups on it.
-    parsed = records.select("file_name", "line_no", "header", split_fields(F.col("line")).alias("_fields"))
+    parsed = records.select("file_name", "line_no", "header", split_fields(F.col("line"), width).alias("_fields"))
     out = [F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no")]
     for name in columns:
         pos = F.array_position(F.col("header"), F.lit(name))
@@ -106,9 +109,10 @@ def parse_policy_lines(
 def header_report(
     lines: DataFrame,
     declared: tuple[str, ...] = POLICY_COLUMN_NAMES,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per file: record count and how its header compares with ``declared``."""
-    headers = file_headers(lines)
+    headers = file_headers(lines) if headers is None else headers
     counts = (
         lines.join(headers.select("file_name", "header_line_no"), "file_name")
         .groupBy("file_name")
@@ -134,10 +138,18 @@ def header_report(
     )
 
 
-def require_declared_columns(lines: DataFrame, declared: tuple[str, ...] = POLICY_COLUMN_NAMES) -> None:
+def require_declared_columns(
+    lines: DataFrame,
+    declared: tuple[str, ...] = POLICY_COLUMN_NAMES,
+    headers: DataFrame | None = None,
+) -> None:
     """Raise, naming the file and the columns, if any header lacks a declared column."""
+    headers = file_headers(lines) if headers is None else headers
+    declared_arr = F.array(*[F.lit(c) for c in declared])
     bad = (
-        header_report(lines, declared)
+        headers.select(
+            "file_name", F.filter(declared_arr, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing_columns")
+        )
         .where(F.size("missing_columns") > 0)
         .select("file_name", "missing_columns")
         .orderBy("file_name")
