@@ -59,6 +59,10 @@ def eligible_policies(
     return single.where(good_label_and_weight(cols)).select(*columns)
 
 
+# Extra copies of one row regenerated by one task; more copies are split into chunks.
+COPIES_PER_CHUNK = 100_000
+
+
 def classify_rows(
     df: DataFrame,
     cols: PolicyColumns = DEFAULT_COLUMNS,
@@ -72,24 +76,44 @@ def classify_rows(
     ``bad_claimnb`` for a NULL or negative claim count, else ``bad_exposure``
     for a NULL, zero or negative exposure.
 
-    Each row gets a unique tag; the first copy of a group of equal rows is the
-    one with the least tag. Rows are then matched to that flag by the tag,
-    which is unique, so no join key is hot even when one group of copies holds
-    a third of the table.
+    Distinct rows are counted once (combined map-side), so a group of copies
+    never gathers in one task; the first copy of each distinct row is
+    classified, and the extra copies are regenerated from their count in
+    chunks of at most ``COPIES_PER_CHUNK``, spread over the cluster, so even a
+    group of copies holding a third of the table is rebuilt in parallel. The
+    result depends only on the rows, not on their order or partitioning.
     """
-    tagged = df.select(*columns).withColumn("_row", F.monotonically_increasing_id())
-    firsts = tagged.groupBy(*columns).agg(F.min("_row").alias("_row"))
-    versions = firsts.groupBy(cols.key).agg(F.count(F.lit(1)).alias("_versions"))
-    first_flags = firsts.select(cols.key, "_row").join(versions, cols.key).select("_row", "_versions")
-    classified = tagged.join(first_flags, "_row", "left")
+    distinct = df.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = distinct.groupBy(cols.key).agg(F.count(F.lit(1)).alias("_versions"))
+    flagged = distinct.join(versions, cols.key)
     claims, exposure = F.col(cols.claims), F.col(cols.exposure)
-    reason = (
-        F.when(F.col("_versions").isNull(), F.lit("repeated_row"))
-        .when(F.col("_versions") >= 2, F.lit("conflicting_idpol"))
+    first_reason = (
+        F.when(F.col("_versions") >= 2, F.lit("conflicting_idpol"))
         .when(claims.isNull() | (claims < 0), F.lit("bad_claimnb"))
         .when(exposure.isNull() | (exposure <= 0), F.lit("bad_exposure"))
     )
-    return classified.select(*columns, reason.alias("reason"))
+    firsts = flagged.select(*columns, first_reason.alias("reason"))
+    extra = F.col("_copies") - 1
+    chunks = flagged.where(F.col("_copies") > 1).select(
+        *columns,
+        extra.alias("_extra"),
+        F.explode(F.sequence(F.lit(0), F.floor((extra - 1) / F.lit(COPIES_PER_CHUNK)).cast("long"))).alias("_chunk"),
+    )
+    sized = chunks.select(
+        *columns,
+        "_chunk",
+        F.least(F.lit(COPIES_PER_CHUNK), F.col("_extra") - F.col("_chunk") * F.lit(COPIES_PER_CHUNK)).alias("_n"),
+    )
+    spread = sized.repartition(_spread_partitions(df), cols.key, "_chunk")
+    repeats = spread.select(
+        *columns, F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int"))).alias("_copy")
+    ).select(*columns, F.lit("repeated_row").alias("reason"))
+    return firsts.unionByName(repeats)
+
+
+def _spread_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def set_aside_rows(df: DataFrame, cols: PolicyColumns = DEFAULT_COLUMNS) -> DataFrame:

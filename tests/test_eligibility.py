@@ -68,3 +68,12 @@ def test_row_checks(spark):
         "null_category": 1,
         "eligible": 3,
     }
+
+
+def test_many_copies_are_rebuilt_in_chunks(spark, monkeypatch):
+    import claimrate.operators.eligibility as eligibility
+
+    monkeypatch.setattr(eligibility, "COPIES_PER_CHUNK", 3)
+    rows = [policy(1)] * 11 + [policy(2)] * 4 + [policy(3)]
+    got = Counter((r.IDpol, r.reason) for r in classify_rows(policy_frame(spark, rows)).collect())
+    assert got == Counter({(1, None): 1, (1, "repeated_row"): 10, (2, None): 1, (2, "repeated_row"): 3, (3, None): 1})
