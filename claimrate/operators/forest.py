@@ -581,7 +581,13 @@ def fit_forest(
     pcols = cell_columns(len(vocab.features))
     enc = encode_cells(train.select(cols.key, cols.claims, cols.exposure, *vocab.features), vocab, strict=True)
     sums = bootstrap_sums(enc, pcols, num_trees, seed, bootstrap, cols=cols)
-    nodes = grow_forest(sums, pcols, vocab.size, max_depth).toPandas()
+    grown = grow_forest(sums, pcols, vocab.size, max_depth).persist()
+    n_nodes = grown.count()
+    if n_nodes > MAX_FOREST_NODES:
+        grown.unpersist()
+        raise ValueError(f"forest of {n_nodes} nodes exceeds the limit of {MAX_FOREST_NODES}")
+    nodes = grown.toPandas()
+    grown.unpersist()
     nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
     if nodes["tree"].nunique() != num_trees:
         raise TrainingDataError("no training rows to grow the forest on")
