@@ -10,6 +10,7 @@ SCHEMA = (
 
 
 def _req(rid, received, area="A", idpol=None):
+    """A scoring request made up for the tests."""
     return (rid, T0, received, idpol, 5, 1, 40, 50, 1.0, area, "B1", "Regular", "R11")
 
 
