@@ -8,7 +8,7 @@ from claimrate.plans.portfolio import split_policies
 
 
 def _brute_tree(cells, S, W, N, depth, n_pos, node=1, out=None):
-    """Plain recursive statement of the split rule: the reference for ``grow_tree``."""
+    """Plain recursive statement of the split rule, the brute-force check of ``grow_tree``."""
     out = {} if out is None else out
     s, w, n = S.sum(), W.sum(), N.sum()
     out[node] = (s / w, None)
