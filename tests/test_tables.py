@@ -42,3 +42,14 @@ def test_ingest_reloads_after_a_stopped_run(spark, tmp_path):
     (target / "part-00000-stale.parquet").write_bytes(b"not a finished file")
     lines = spark.createDataFrame(LINES, "file_name string, line_no long, line string")
     assert ingest_csv_lines(spark, lines, str(target)).count() == 4
+
+
+def test_ingest_fails_before_writing_when_a_file_lacks_a_column(spark, tmp_path):
+    from claimrate.sources.storage import is_committed
+
+    target = str(tmp_path / "store")
+    bad = LINES + [("c.csv", 1, "IDpol,ClaimNb,Exposure"), ("c.csv", 2, "9,0,1")]
+    lines = spark.createDataFrame(bad, "file_name string, line_no long, line string")
+    with pytest.raises(MissingColumnError, match="c.csv"):
+        ingest_csv_lines(spark, lines, target)
+    assert not is_committed(spark, target)
