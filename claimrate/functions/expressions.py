@@ -21,8 +21,3 @@ def split_hash(key: str | Column, salt: str) -> Column:
     """Lower-case hex MD5 of ``salt`` followed by the decimal key."""
     key = F.col(key) if isinstance(key, str) else key
     return F.md5(F.concat(F.lit(salt), key.cast("string")))
-
-
-def null_safe_rows_equal(left: Column, right: Column) -> Column:
-    """Row equality where two NULLs are equal (``<=>`` on structs)."""
-    return left.eqNullSafe(right)

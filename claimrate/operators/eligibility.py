@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, POLICY_COLUMN_NAMES, PolicyColumns
 
-REASONS = ("repeated_row", "conflicting_idpol", "bad_claimnb", "bad_exposure")
-
 CHECKS = (
     "null_claimnb",
     "negative_claimnb",

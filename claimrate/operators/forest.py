@@ -453,13 +453,6 @@ class ForestModel:
         keep.loc[keep["depth"] == max_depth, "split_position"] = -1
         return ForestModel(self.vocabulary, keep.reset_index(drop=True), num_trees, max_depth, self.seed, self.bootstrap, self.columns)
 
-    def predict_positions(self, pos: np.ndarray) -> np.ndarray:
-        acc = np.zeros(pos.shape[0])
-        arrays = self.forest_arrays()
-        for ids, split, pred in arrays:
-            acc += route(ids, split, pred, pos, [self.max_depth])[:, 0]
-        return acc / max(len(arrays), 1)
-
     # ---- scoring
     def transform(self, df: DataFrame, strict: bool = False, prediction_col: str = "prediction") -> DataFrame:
         """``df`` with ``prediction_col``: the mean of the trees, an annual rate."""

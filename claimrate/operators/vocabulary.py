@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimrate.config import DEFAULT_COLUMNS, PolicyColumns
 
@@ -29,10 +28,6 @@ MAX_LEVELS = 100_000
 UNSEEN = -1
 
 
-class UnseenLevelError(ValueError):
-    """A categorical value is not in the training vocabulary."""
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Sorted levels per feature; ``None`` stands for the NULL level."""
@@ -152,13 +147,3 @@ def learn_vocabulary(train: DataFrame, cols: PolicyColumns = DEFAULT_COLUMNS) ->
             known.append(None)
         levels.append(tuple(known))
     return Vocabulary(features, tuple(levels))
-
-
-VOCABULARY_SCHEMA = T.StructType(
-    [
-        T.StructField("feature", T.StringType()),
-        T.StructField("level", T.StringType()),
-        T.StructField("level_index", T.IntegerType()),
-        T.StructField("position", T.IntegerType()),
-    ]
-)

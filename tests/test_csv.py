@@ -66,3 +66,18 @@ def test_missing_declared_column_names_file_and_column(spark):
     bad = LINES + [("c.csv", 1, "IDpol,ClaimNb,Exposure"), ("c.csv", 2, "9,0,1")]
     with pytest.raises(MissingColumnError, match="c.csv.*Area"):
         require_declared_columns(_lines(spark, bad))
+
+
+def test_delivered_files_read_as_lines(spark, tmp_path):
+    from claimrate.sources.policy_csv import read_csv_files_as_lines
+
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    # Two made-up delivery files in the two layouts.
+    (folder / "one.csv").write_text(HEADER_A + "\n" + LINES[1][2] + "\n\n" + LINES[3][2] + "\n")
+    (folder / "two.csv").write_text(HEADER_B + "\r\n" + LINES[5][2] + "\r\n")
+    lines = read_csv_files_as_lines(spark, str(folder))
+    assert sorted((r.file_name, r.line_no) for r in lines.collect())[:2] == [("one.csv", 1), ("one.csv", 2)]
+    parsed = {(r.file_name, r.line_no): r for r in parse_policy_lines(lines).collect()}
+    assert set(parsed) == {("one.csv", 2), ("one.csv", 4), ("two.csv", 2)}
+    assert parsed[("two.csv", 2)].Notes == "été" and parsed[("one.csv", 2)].VehBrand == "B12 "
