@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrate.llm import host_reputation, language_model, near_duplicates, warc
+from claimrate.llm import curriculum, embedding_links, host_reputation, language_model, near_duplicates, packing, quality, toxicity, vector_search, warc
 from claimrate.llm.shared import held_out
 from claimrate.sources.storage import join_path, scratch_root
 from claimrate.sources.tables import table_path
@@ -48,3 +48,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = join_path(scratch_root(spark), "archives", uuid.uuid4().hex)
     warc.write_archives(_table(spark, data_dir, "pages"), path)
     return warc.read_archives(spark, path)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of one and a half times all words takes from every document, and when."""
+    return curriculum.plan_mixture(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of 2,048."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learning from the labels of three quarters of them."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality.score_quality(documents, labels, held_out("doc_id", 4, 2))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learning from the labels of two thirds of them."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return toxicity.score_toxicity(documents, labels, held_out("doc_id", 3, 1))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.95."""
+    return embedding_links.embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    return vector_search.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

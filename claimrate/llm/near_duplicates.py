@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrate.llm.shared import components, star_pairs
+from claimrate.llm.shared import linked_groups, spread_join, stored
 from claimrate.llm.words import hash_words, mix
 from claimrate.sources.storage import cut_lineage
 from claimrate.workers import ship_package_code
@@ -230,35 +230,25 @@ def near_duplicates(
     Returns one row per input row: doc_id, n_shingles (size of its set),
     component_id (smallest doc_id reachable over links) and kept (it is that
     smallest one). Documents without words, null texts included, link with
-    nothing. Rows that repeat a doc_id are judged by their own texts. Rows
+    nothing. Rows that repeat a
+    doc_id with other texts go by one of these in comparisons. Rows
     without a doc_id can't name a group: they take the group of an equal text,
     or none. An empty table gives an empty result; other columns are ignored.
     """
     signed = cut_lineage(signatures(documents, rule, doc_id, text))
-    worded = signed.where("n > 0")
-    classes = worded.groupBy("print").agg(F.min("id").alias("rep"))
-    named = cut_lineage(
-        signed.select("id", "n", "print").join(classes, "print", "left").select("id", "n", "rep", "print")
-    )
-    leaders = worded.join(classes.where("rep is not null"), "print").where("id = rep").dropDuplicates(["print"])
-    leaders = cut_lineage(leaders.select("id", "n", "registers", "bands"))
-    buckets = leaders.select("id", F.explode("bands").alias("band"))
-
-    links = cut_lineage(confirmed(_staged(_likely(star_pairs(buckets, "band", "id"), leaders, rule)), documents, rule, doc_id, text))
-    groups = components(links)
-    apart = (
-        buckets.join(groups, buckets.id == groups.node, "left")
-        .select("band", "id", F.coalesce("component", "id").alias("component"))
-    )
-    mixed = apart.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    mixed = mixed.where("_low < _high").select("band")
-    apart = cut_lineage(apart.join(mixed, "band", "left_semi"))
-    other = apart.toDF("band", "b", "component_b")
-    rest = apart.toDF("band", "a", "component_a").join(other, "band").where("a < b and component_a <> component_b")
-    late = cut_lineage(confirmed(_staged(_likely(rest.select("a", "b").distinct(), leaders, rule)), documents, rule, doc_id, text))
-    groups = components(links.unionAll(late))
+    classes = signed.where("n > 0").groupBy("print").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
+    copied = stored(classes.where("copies > 1").select("print", "rep"))
+    named = spread_join(signed.select("id", "n", "print"), copied, "print", "id")
+    named = named.select("id", "n", F.coalesce("rep", "id").alias("rep"))
+    leaders = signed.where("n > 0 and id is not null").join(copied, "print", "left").where("rep is null or id = rep")
+    leaders = cut_lineage(leaders.dropDuplicates(["id"]).select("id", "n", "registers", "bands"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return confirmed(cut_lineage(_likely(pairs, leaders, rule)), documents, rule, doc_id, text)
+
+    groups = linked_groups(leaders.select("id", F.explode("bands").alias("band")), "band", confirm)
     found = named.join(groups, named.rep == groups.node, "left")
-    component = F.coalesce("component", "rep", "id")
+    component = F.coalesce("component", "rep")
     return found.select(
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),
@@ -267,5 +257,14 @@ def near_duplicates(
     )
 
 
-def _staged(pairs: DataFrame) -> DataFrame:
-    return cut_lineage(pairs)
+def without_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """The documents with one of each group of near-duplicates left, and the columns they came with.
+
+    Rows that repeat a doc_id count as one. Rows without a doc_id stay: nothing
+    tells them from one another.
+    """
+    groups = near_duplicates(documents, rule)
+    kept = stored(groups.where("kept and doc_id is not null").select("doc_id").distinct())
+    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    nameless = documents.where("doc_id is null")
+    return named.unionByName(nameless).select(documents.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,3 +78,37 @@ def spread_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, cop
     part = F.pmod(F.xxhash64(spread_by), F.lit(copies))
     copied = facts.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
     return rows.withColumn("_part", part).join(copied, [key, "_part"], "left").drop("_part")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_out: F.Column, rows: int) -> DataFrame:
+    """Texts and labels of at most ``rows`` labelled documents outside the held-out part: text, label.
+
+    Which ones depends on a hash of their ids alone. Null labels don't count; a
+    document with two labels has the larger one. The sample's bounded list of
+    ids goes to every task, so the texts don't move.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).where(~held_out)
+    known = known.groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def linked_groups(buckets: DataFrame, key: str, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the true links among nodes that share a bucket: (node, component).
+
+    ``buckets`` has a key and an id column; ``confirm`` keeps the true links
+    of candidate pairs (a, b). A few pairs per node connect what is alike. Then
+    only nodes of one bucket that are still in different components are compared
+    pair by pair, so that no link between components is missed while large
+    groups cost no more than a few comparisons per node.
+    """
+    links = cut_lineage(confirm(cut_lineage(star_pairs(buckets, key, "id"))))
+    groups = components(links)
+    placed = buckets.join(groups, buckets.id == groups.node, "left").select(
+        key, "id", F.coalesce("component", "id").alias("component")
+    )
+    mixed = placed.groupBy(key).agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    placed = cut_lineage(placed.join(mixed.where("_low < _high").select(key), key, "left_semi"))
+    pairs = placed.toDF(key, "a", "_of_a").join(placed.toDF(key, "b", "_of_b"), key).where("a < b and _of_a <> _of_b")
+    late = cut_lineage(confirm(cut_lineage(pairs.select("a", "b").distinct())))
+    return groups if late.isEmpty() else components(links.unionAll(late))
