@@ -10,15 +10,17 @@ out. Sorting all documents by that time gives the order of training.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from claimrate.llm.words import count_words
 from claimrate.sources.storage import cut_lineage
@@ -48,6 +50,16 @@ def _words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(count_words(pa.array(texts, pa.large_string(), from_pandas=True)))
 
 
+@pandas_udf(StringType())
+def _first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
+    """Each text up to the end of its n-th word; null stays null."""
+    cut = []
+    for text, n in zip(texts, counts):
+        word = None if text is None else next(islice(re.finditer(r"[^ \t-\r]+", text), int(n) - 1, None), None)
+        cut.append(word and text[: word.end()])
+    return pd.Series(cut, dtype=object)
+
+
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Word budget of every source: source, source_size, target, start, end.
 
@@ -156,6 +168,6 @@ def mixed_documents(documents: DataFrame, mixture: Mixture = Mixture()) -> DataF
         {"_key": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_size": F.coalesce(_words(F.col("text")), F.lit(0))}
     )
     whole = F.col("_pass.words") == F.col("_size")
-    cut = F.regexp_extract("text", F.concat(F.lit(r"^(?:[ \t-\r]*[^ \t-\r]+){"), F.col("_pass.words").cast("string"), F.lit("}")), 0)
+    cut = _first_words(F.when(~whole, F.col("text")), F.col("_pass.words"))
     placed = keyed.join(passes, ["_key", "_size"]).withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
     return placed.repartitionByRange(F.col("_pass.at"), "_key").sortWithinPartitions("_pass.at", "_key").select(documents.columns)

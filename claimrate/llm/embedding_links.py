@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrate.llm.shared import linked_groups, spread_join, stored
+from claimrate.llm.shared import deal_blocks, linked_groups, spanning_links, spread_join, stored
 from claimrate.llm.words import mix
 from claimrate.sources.storage import cut_lineage
 from claimrate.workers import ship_package_code
@@ -154,26 +154,33 @@ def _close(pairs: DataFrame, leaders: DataFrame, cosine: float) -> DataFrame:
     return both.select("a", "b", "unit_a", "unit_b").mapInArrow(check, "a long, b long")
 
 
-def _count_links(members: DataFrame, cosine: float, block: int, small_groups: int = 256) -> DataFrame:
-    """Linked vectors of each member within its component: (id, n).
+def _close_in_families(families: DataFrame, leaders: DataFrame, cosine: float, block: int) -> DataFrame:
+    """Links within families of vectors (id, family), found block by block."""
 
-    ``members`` has id, component, unit and copies. Components beyond ``block``
-    members are cut into parts; every two parts meet in a task of their own.
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for _, group in part.groupby(["family", part["unit"].map(len)], sort=False):
+            x = np.frombuffer(b"".join(group["unit"])).reshape(len(group), -1)
+            a, b = spanning_links(group["id"].to_numpy(), x @ x.T >= cosine)
+            found.append(pd.DataFrame({"a": a, "b": b}))
+        return pd.concat(found)
+
+    dealt = deal_blocks(families.join(leaders.select("id", "unit"), "id"), "family", block)
+    return dealt.select("task", "id", "family", "unit").groupBy("task").applyInPandas(link, "a long, b long")
+
+
+def _count_links(members: DataFrame, cosine: float, block: int) -> DataFrame:
+    """Linked vectors of each member within its component: (id, n), each with itself among them.
+
+    ``members`` has id, component, unit and copies.
     """
-    sizes = members.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > block)
-    parts = F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("long")
-    cut = spread_join(members, stored(sizes), "component", "id").withColumn("parts", parts).drop("size")
-    cut = cut.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    place = F.when(F.col("parts") > 1, F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")))
-    cut = cut.withColumn("task", F.coalesce(place, F.pmod(F.xxhash64("component"), F.lit(small_groups))))
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         counted = []
         for _, group in part.groupby("component", sort=False):
             x = np.frombuffer(b"".join(group["unit"])).reshape(len(group), -1)
-            side, copies = group["part"].to_numpy(), group["copies"].to_numpy()
-            low, high = side == side.min(), side == side.max()
+            side, copies = (group["part"] - group["other"]).to_numpy(), group["copies"].to_numpy()
+            low, high = side <= 0, side >= 0
             linked = np.zeros(len(group), np.int64)
             rows, columns = np.flatnonzero(low), np.flatnonzero(high)
             for start in range(0, len(rows), 512):
@@ -185,8 +192,8 @@ def _count_links(members: DataFrame, cosine: float, block: int, small_groups: in
             counted.append(pd.DataFrame({"id": group["id"], "n": linked}))
         return pd.concat(counted)
 
-    counted = cut.select("task", "id", "component", "unit", "copies", "part").groupBy("task").applyInPandas(count, "id long, n long")
-    return counted.groupBy("id").agg(F.sum("n").alias("n"))
+    dealt = deal_blocks(members, "component", block).select("task", "id", "component", "unit", "copies", "part", "other")
+    return dealt.groupBy("task").applyInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def embedding_groups(
@@ -213,7 +220,9 @@ def embedding_groups(
     leaders = cut_lineage(leaders.select("id", "unit", "cells", F.coalesce("copies", F.lit(1)).alias("copies")))
 
     cells = leaders.select("id", F.explode("cells").alias("cell"))
-    groups = linked_groups(cells, "cell", lambda pairs: _close(pairs, leaders, cosine))
+    groups = linked_groups(
+        cells, "cell", lambda pairs: _close(pairs, leaders, cosine), lambda families: _close_in_families(families, leaders, cosine, block)
+    )
     members = leaders.join(groups, leaders.id == groups.node).select("id", "component", "unit", "copies")
     links = _count_links(members, cosine, block).toDF("node", "n").join(groups, "node")
     component = F.coalesce("component", "rep", "id")

@@ -32,7 +32,8 @@ class ModelSize:
     """Sizes of the model and of its training.
 
     The network learns in two rounds. About ``first_documents`` training
-    documents, passed ``first_passes`` times in a single task, give its start;
+    documents give its start in a single task, in passes over about
+    ``first_tokens`` tokens in all but no more than ``most_passes``;
     then one in ``one_in`` of all training documents, a share that grows with
     the corpus, refines it in parallel. Word counts cover every document.
     """
@@ -43,7 +44,8 @@ class ModelSize:
     classes: int = 32
     one_in: int = 12
     first_documents: int = 2000
-    first_passes: int = 3
+    first_tokens: int = 3_000_000
+    most_passes: int = 40
     averaging_tasks: int = 8
 
 
@@ -75,6 +77,14 @@ def word_counts(documents: DataFrame, text: str) -> DataFrame:
     return parts.groupBy("hash").agg(F.first("kind").alias("kind"), F.sum("n").alias("n"))
 
 
+def _least_count(counts: DataFrame, words: int) -> int:
+    """A count that at most ``words`` words reach, from how many words have counts of each size."""
+    step = F.floor(F.log("n") * 32)
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).toPandas()
+    within = sizes[sizes["words"].cumsum() <= words]
+    return int(within["n"].min()) if len(within) else int(sizes["n"].max() or 0) + 1 if len(sizes) else 1
+
+
 @dataclass
 class Vocabulary:
     """The counts that fit every task: the most frequent words, and totals of the rest by kind."""
@@ -92,7 +102,8 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame, size: ModelSize) -> Vocabulary:
         sums = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-        head = counts.orderBy(F.desc("n"), "hash").limit(size.looked_up).toPandas()
+        head = counts.where(F.col("n") >= _least_count(counts, size.looked_up)).toPandas()
+        head = head.sort_values(["n", "hash"], ascending=[False, True])
         occurrences, words = np.zeros(KINDS), np.zeros(KINDS)
         occurrences[sums["kind"]], words[sums["kind"]] = sums["n"], sums["words"]
         own = head[: size.own_words]
@@ -139,14 +150,14 @@ def train_network(documents: DataFrame, text: str, doc_id: str, vocabulary: Voca
         cuts = np.cumsum([weights[k].size for k in names])[:-1]
         return {k: x.reshape(weights[k].shape).copy() for k, x in zip(names, np.split(flat, cuts))}
 
-    def learn(start: bytes, rate: float, passes: int):
+    def learn(start: bytes, rate: float, total: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             w, moments, seen = unpack(np.frombuffer(start, np.float32)), {}, 0
             for batch in batches:
                 hashes, kinds, first = sequences(batch.column(0))
                 if len(hashes):
                     tokens, _, _ = vocabulary.look_up(hashes, kinds)
-                    for _ in range(passes):
+                    for _ in range(max(1, min(size.most_passes, total // len(hashes)))):
                         recurrent.train(w, shape, tokens, first, moments, rate)
                     seen += len(hashes)
             if seen:
@@ -168,8 +179,8 @@ def train_network(documents: DataFrame, text: str, doc_id: str, vocabulary: Voca
     texts = documents.select(F.col(text).cast("string").alias("text"), place.alias("place"))
     start = texts.where(F.col("place") < (1 << 30) * min(1.0, size.first_documents / max(1, vocabulary.texts)))
     share = texts.where(F.pmod("place", F.lit(size.one_in)) == 0)
-    for part, rate, passes in ((start.coalesce(1), 0.01, size.first_passes), (share, 0.005, 1)):
-        learned = part.select("text").mapInArrow(learn(pack(weights), rate, passes), schema)
+    for part, rate, total in ((start.coalesce(1), 0.01, size.first_tokens), (share, 0.005, 1)):
+        learned = part.select("text").mapInArrow(learn(pack(weights), rate, total), schema)
         parts = learned.repartition(size.averaging_tasks).mapInPandas(average, schema).toPandas()
         if len(parts):
             weights = unpack(np.frombuffer(next(average(iter([parts])))["weights"][0], np.float32))

@@ -19,11 +19,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrate.llm.shared import linked_groups, spread_join, stored
+from claimrate.llm.shared import deal_blocks, linked_groups, spanning_links, spread_join, stored
 from claimrate.llm.words import hash_words, mix
 from claimrate.sources.storage import cut_lineage
 from claimrate.workers import ship_package_code
@@ -194,9 +195,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame
     return both.select("a", "b", "n_a", "n_b", "regs_a", "regs_b").mapInArrow(judge, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, rule: Similarity, doc_id: str, text: str) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _full_sets(documents: DataFrame, wanted: DataFrame, rule: Similarity, doc_id: str, text: str) -> DataFrame:
+    """Shingle sets of the documents in ``wanted`` (id): id, shingles."""
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +205,13 @@ def confirmed(pairs: DataFrame, documents: DataFrame, rule: Similarity, doc_id:
             values = [sets[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), _binary(values)], ["id", "shingles"])
 
-    sets = rows.join(wanted, "id", "left_semi").mapInArrow(full, "id long, shingles binary")
+    return rows.join(wanted, "id", "left_semi").mapInArrow(full, "id long, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, rule: Similarity, doc_id: str, text: str) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = _full_sets(documents, wanted, rule, doc_id, text)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,6 +228,40 @@ def confirmed(pairs: DataFrame, documents: DataFrame, rule: Similarity, doc_id:
     return sides.select("a", "b", "set_a", "set_b").mapInArrow(decide, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """Number of shingles that every two sets share, as products of their 0/1 tables, some columns at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    order = np.argsort(shared, kind="stable")
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.max(initial=-1)) + 1, columns):
+        a, b = np.searchsorted(shared[order], [low, low + columns])
+        table = np.zeros((len(sets), columns), np.float32)
+        table[owner[order[a:b]], shared[order[a:b]] - low] = 1
+        common += table @ table.T
+    return common
+
+
+def _family_links(families: DataFrame, documents: DataFrame, rule: Similarity, doc_id: str, text: str, block: int = 400) -> DataFrame:
+    """Links within families of similar documents (id, family), found block by block on full sets."""
+    sets = _full_sets(documents, families.select("id"), rule, doc_id, text).dropDuplicates(["id"])
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for _, group in part.groupby("family", sort=False):
+            shingles = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+            size = np.array([len(x) for x in shingles])
+            common = common_shingles(shingles).astype(np.int64)
+            linked = (common > 0) & (100 * common >= rule.percent * (size[:, None] + size - common))
+            a, b = spanning_links(group["id"].to_numpy(), linked)
+            found.append(pd.DataFrame({"a": a, "b": b}))
+        return pd.concat(found)
+
+    dealt = deal_blocks(families, "family", block).join(sets, "id")
+    return dealt.select("task", "id", "family", "shingles").groupBy("task").applyInPandas(link, "a long, b long")
+
+
 def near_duplicates(
     documents: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -244,9 +284,12 @@ def near_duplicates(
     leaders = cut_lineage(leaders.dropDuplicates(["id"]).select("id", "n", "registers", "bands"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        return confirmed(cut_lineage(_likely(pairs, leaders, rule)), documents, rule, doc_id, text)
+        return _confirmed(cut_lineage(_likely(pairs, leaders, rule)), documents, rule, doc_id, text)
+
+    def compare(families: DataFrame) -> DataFrame:
+        return _family_links(families, documents, rule, doc_id, text)
 
-    groups = linked_groups(leaders.select("id", F.explode("bands").alias("band")), "band", confirm)
+    groups = linked_groups(leaders.select("id", F.explode("bands").alias("band")), "band", confirm, compare)
     found = named.join(groups, named.rep == groups.node, "left")
     component = F.coalesce("component", "rep")
     return found.select(

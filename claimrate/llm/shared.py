@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,22 +94,61 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
     return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def linked_groups(buckets: DataFrame, key: str, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    buckets: DataFrame, key: str, confirm: Callable[[DataFrame], DataFrame], compare: Callable[[DataFrame], DataFrame], few: int = 16
+) -> DataFrame:
     """Components of the true links among nodes that share a bucket: (node, component).
 
     ``buckets`` has a key and an id column; ``confirm`` keeps the true links
     of candidate pairs (a, b). A few pairs per node connect what is alike. Then
-    only nodes of one bucket that are still in different components are compared
-    pair by pair, so that no link between components is missed while large
-    groups cost no more than a few comparisons per node.
+    only nodes of one bucket that are still in different components are
+    compared: pair by pair in buckets of up to ``few`` nodes, while larger ones
+    join into families, within which ``compare`` finds links from (id, family)
+    block by block. So no link is missed, and large groups never become pairs.
     """
     links = cut_lineage(confirm(cut_lineage(star_pairs(buckets, key, "id"))))
     groups = components(links)
     placed = buckets.join(groups, buckets.id == groups.node, "left").select(
         key, "id", F.coalesce("component", "id").alias("component")
     )
-    mixed = placed.groupBy(key).agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    placed = cut_lineage(placed.join(mixed.where("_low < _high").select(key), key, "left_semi"))
-    pairs = placed.toDF(key, "a", "_of_a").join(placed.toDF(key, "b", "_of_b"), key).where("a < b and _of_a <> _of_b")
+    mixed = placed.groupBy(key).agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("_n"))
+    placed = cut_lineage(placed.join(mixed.where("_low < _high").select(key, "_n"), key))
+    small = placed.where(F.col("_n") <= few).drop("_n")
+    pairs = small.toDF(key, "a", "_of_a").join(small.toDF(key, "b", "_of_b"), key).where("a < b and _of_a <> _of_b")
     late = cut_lineage(confirm(cut_lineage(pairs.select("a", "b").distinct())))
+    large = placed.where(F.col("_n") > few)
+    if not large.isEmpty():
+        families = components(star_pairs(large, key, "id")).toDF("id", "family")
+        late = cut_lineage(late.unionByName(compare(families)))
     return groups if late.isEmpty() else components(links.unionAll(late))
+
+
+def deal_blocks(members: DataFrame, group: str, block: int, small_groups: int = 256) -> DataFrame:
+    """Spread groups over tasks so that every two members of a group meet: adds task, part and other.
+
+    ``members`` has an id and a group. Groups beyond ``block`` members are cut
+    into parts, and every two parts share a task of their own; smaller groups
+    share tasks whole. Where part and other differ, pairs across the two are due,
+    else all pairs.
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("_size")).where(F.col("_size") > block)
+    dealt = spread_join(members, stored(sizes), group, "id")
+    parts = F.coalesce(F.ceil(F.col("_size") / block), F.lit(1)).cast("long")
+    dealt = dealt.withColumn("_parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("_parts")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    own = F.when(F.col("_parts") > 1, F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")))
+    task = F.coalesce(own, F.pmod(F.xxhash64(group), F.lit(small_groups)))
+    return dealt.withColumn("task", task).drop("_size", "_parts")
+
+
+def spanning_links(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect what a symmetric matrix of links does: each node's to the smallest one it reaches."""
+    label = np.arange(len(ids))
+    while True:
+        near = np.where(linked, label, len(ids)).min(axis=1, initial=len(ids))
+        new = np.minimum(label, near)
+        new = new[new]
+        if (new == label).all():
+            moved = label != np.arange(len(ids))
+            return ids[label[moved]], ids[moved]
+        label = new
