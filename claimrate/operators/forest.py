@@ -33,6 +33,7 @@ this to score a whole grid from one growth per fold.
 from __future__ import annotations
 
 import json
+import uuid
 import math
 from dataclasses import dataclass, field
 from functools import partial
@@ -45,7 +46,7 @@ from pyspark.sql import types as T
 
 from claimrate.config import DEFAULT_COLUMNS, PolicyColumns
 from claimrate.operators.vocabulary import Vocabulary
-from claimrate.sources.storage import is_committed, join_path
+from claimrate.sources.storage import join_path, path_exists
 from claimrate.workers import ship_package_code
 
 # Two split scores closer than this (relative) are a tie, won by the lower position.
@@ -280,41 +281,28 @@ def bootstrap_counts(keys: np.ndarray, num_trees: int, seed: int) -> np.ndarray:
 def _bootstrap_partition(batches, key_cols: list[str], key: str, claims: str, exposure: str, num_trees: int, seed: int):
     """Resampled sums per (group, cell, tree) over one task's rows (map-side combine)."""
     index: dict[tuple, int] = {}
-    group_rows: list[tuple] = []
-    parts = []
+    totals = np.zeros((3, 64, num_trees))
     for pdf in batches:
-        if pdf.empty:
-            continue
-        groups = pdf[key_cols].to_numpy(np.int64)
-        uniq, inv = np.unique(groups, axis=0, return_inverse=True)
-        inv = inv.reshape(-1)
-        m = bootstrap_counts(pdf[key].to_numpy(np.int64), num_trees, seed)
-        flat = (inv[:, None] * num_trees + np.arange(num_trees)[None, :]).ravel()
-        size = len(uniq) * num_trees
-        c = pdf[claims].to_numpy(np.float64)
-        e = pdf[exposure].to_numpy(np.float64)
-        S = np.bincount(flat, weights=(m * c[:, None]).ravel(), minlength=size).reshape(len(uniq), num_trees)
-        W = np.bincount(flat, weights=(m * e[:, None]).ravel(), minlength=size).reshape(len(uniq), num_trees)
-        N = np.bincount(flat, weights=m.ravel(), minlength=size).reshape(len(uniq), num_trees)
-        gids = np.empty(len(uniq), dtype=np.int64)
-        for i, row in enumerate(map(tuple, uniq)):
-            gid = index.get(row)
-            if gid is None:
-                gid = index[row] = len(group_rows)
-                group_rows.append(row)
-            gids[i] = gid
-        parts.append((gids, S, W, N))
-    if not group_rows:
+        # A few thousand rows at a time, so that memory depends on the cells and not on the rows.
+        for start in range(0, len(pdf), 4096):
+            part = pdf.iloc[start : start + 4096]
+            uniq, inv = np.unique(part[key_cols].to_numpy(np.int64), axis=0, return_inverse=True)
+            gids = np.array([index.setdefault(row, len(index)) for row in map(tuple, uniq)], dtype=np.int64)
+            if len(index) > totals.shape[1]:
+                grown = np.zeros((3, 2 * len(index), num_trees))
+                grown[:, : totals.shape[1]] = totals
+                totals = grown
+            m = bootstrap_counts(part[key].to_numpy(np.int64), num_trees, seed)
+            flat = (inv.reshape(-1)[:, None] * num_trees + np.arange(num_trees)[None, :]).ravel()
+            for total, column in zip(totals, (claims, exposure, None)):
+                weights = m if column is None else m * part[column].to_numpy(np.float64)[:, None]
+                sums = np.bincount(flat, weights=weights.ravel(), minlength=len(uniq) * num_trees)
+                total[gids] += sums.reshape(len(uniq), num_trees)
+    if not index:
         return
-    S_all = np.zeros((len(group_rows), num_trees))
-    W_all = np.zeros_like(S_all)
-    N_all = np.zeros_like(S_all)
-    for gids, S, W, N in parts:
-        S_all[gids] += S
-        W_all[gids] += W
-        N_all[gids] += N
+    S_all, W_all, N_all = totals[:, : len(index)]
     g_idx, t_idx = np.nonzero(N_all > 0.5)
-    keys_arr = np.array(group_rows, dtype=np.int64)[g_idx]
+    keys_arr = np.array(list(index), dtype=np.int64)[g_idx]
     out = pd.DataFrame({c: keys_arr[:, j].astype(np.int32) for j, c in enumerate(key_cols)})
     out["tree"] = t_idx.astype(np.int32)
     out["S"] = S_all[g_idx, t_idx]
@@ -507,15 +495,19 @@ class ForestModel:
         return enc.join(cells.mapInPandas(paths, schema), pcols, "left").drop(*pcols)
 
     # ---- persistence
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model folder, replacing a model already saved there.
+    def save(self, spark: SparkSession, path: str, tables: dict[str, DataFrame] | None = None) -> None:
+        """Save the model under ``path``, where it takes the place of one saved before.
 
-        The metadata goes last: its presence marks a complete model.
+        Every save writes a folder of its own, with any further ``tables``. The
+        list of saves gets its name last, so a save that stops halfway leaves
+        the earlier model as it was.
         """
-        self.vocabulary.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(join_path(path, "vocabulary"))
-        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            join_path(path, "forest")
-        )
+        version = uuid.uuid4().hex
+        home = join_path(path, version)
+        for name, table in (tables or {}).items():
+            table.coalesce(1).write.parquet(join_path(home, name))
+        self.vocabulary.to_frame(spark).coalesce(1).write.parquet(join_path(home, "vocabulary"))
+        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.parquet(join_path(home, "forest"))
         meta = {
             "num_trees": self.num_trees,
             "max_depth": self.max_depth,
@@ -531,15 +523,14 @@ class ForestModel:
                 "weight": self.columns.weight,
             },
         }
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
-            join_path(path, "metadata")
-        )
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(join_path(home, "metadata"))
+        turn = max((t for t, _ in _saves(spark, path)), default=0) + 1
+        spark.createDataFrame([(f"{turn} {version}",)], "value string").coalesce(1).write.mode("append").text(join_path(path, "saves"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestModel:
         """Load a saved model; ``FileNotFoundError`` naming the path if there is none."""
-        if not is_committed(spark, join_path(path, "metadata")):
-            raise FileNotFoundError(f"no saved model at {path}")
+        path = saved_model(spark, path)
         meta = json.loads(spark.read.text(join_path(path, "metadata")).collect()[0][0])
         vocab = Vocabulary.from_frame(spark.read.parquet(join_path(path, "vocabulary")))
         nodes = spark.read.parquet(join_path(path, "forest")).toPandas()
@@ -556,6 +547,22 @@ class ForestModel:
         return cls(vocab, nodes, meta["num_trees"], meta["max_depth"], meta["seed"], meta["bootstrap"], cols)
 
 
+def _saves(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Turn and folder name of every finished save under ``path``."""
+    if not path_exists(spark, join_path(path, "saves")):
+        return []
+    lines = [row[0].split() for row in spark.read.text(join_path(path, "saves")).collect()]
+    return [(int(turn), version) for turn, version in lines]
+
+
+def saved_model(spark: SparkSession, path: str) -> str:
+    """The folder of the latest finished save; ``FileNotFoundError`` naming the path if there is none."""
+    saves = _saves(spark, path)
+    if not saves:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return join_path(path, max(saves)[1])
+
+
 def fit_forest(
     train: DataFrame,
     vocab: Vocabulary,
@@ -581,7 +588,13 @@ def fit_forest(
         raise ValueError(f"forest of {n_nodes} nodes exceeds the limit of {MAX_FOREST_NODES}")
     nodes = grown.toPandas()
     grown.unpersist()
-    nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
-    if nodes["tree"].nunique() != num_trees:
+    if nodes.empty and train.isEmpty():
         raise TrainingDataError("no training rows to grow the forest on")
+    # With very few rows a resample can come out empty; such trees are drawn again.
+    turn = 0
+    while missing := sorted(set(range(num_trees)) - set(nodes["tree"].tolist())):
+        turn += 1
+        again = bootstrap_sums(enc, pcols, num_trees, seed + 1_000_003 * turn, bootstrap, cols=cols).where(F.col("tree").isin(missing))
+        nodes = pd.concat([nodes, grow_forest(again, pcols, vocab.size, max_depth).toPandas()], ignore_index=True)
+    nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
     return ForestModel(vocab, nodes, num_trees, max_depth, seed, bootstrap, cols)

@@ -24,6 +24,7 @@ from claimrate.operators.vocabulary import UNSEEN, Vocabulary, learn_vocabulary
 from claimrate.plans.portfolio import split_policies
 from claimrate.sources import tables
 from claimrate.sources.requests import request_frame
+from claimrate.sources.storage import cut_lineage
 
 COLS = DEFAULT_COLUMNS
 
@@ -33,7 +34,7 @@ class TrainingSet:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.split = split_policies(spark, data_dir).persist()
+        self.split = cut_lineage(split_policies(spark, data_dir))
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
         self._vocab: Vocabulary | None = None

@@ -187,9 +187,10 @@ def score_policy_table(
     ``data_dir`` is used (trained once, then loaded from its store).
     """
     if model_path is None:
-        model = trained_model(spark, data_dir).model
+        location = trained_model(spark, data_dir).report["model_location"]
     else:
-        model = ForestModel.load(spark, join_path(model_path, model_name))
+        location = join_path(model_path, model_name)
+    model = ForestModel.load(spark, location)
     output_path = output_path or join_path(scratch_root(spark), "scored", uuid.uuid4().hex)
     write_new_table(score_table(model, policies(spark, data_dir)), output_path)
     return spark.read.parquet(output_path)

@@ -25,14 +25,14 @@ from claimrate.config import (
     POLICY_COLUMN_NAMES,
 )
 from claimrate.operators.eligibility import classify_rows
-from claimrate.operators.forest import ForestModel, fit_forest
+from claimrate.operators.forest import ForestModel, fit_forest, saved_model
 from claimrate.operators.split import rank_split
 from claimrate.operators.tuning import cross_validate, param_grid, summarize_candidates
 from claimrate.operators.vocabulary import learn_vocabulary
 from claimrate.plans.modelling import holdout_report
 from claimrate.sources import tables
 from claimrate.sources.policy_table import project_schema
-from claimrate.sources.storage import cut_lineage, file_fingerprint, is_committed, join_path, scratch_root
+from claimrate.sources.storage import cut_lineage, file_fingerprint, join_path, path_exists, scratch_root
 
 COLS = DEFAULT_COLUMNS
 DEFAULT_MODEL_NAME = "claim_frequency_rf"
@@ -87,7 +87,7 @@ def train_claim_model(
     model = fit_forest(train, vocab, best["num_trees"], best["max_depth"], seed)
     holdout = holdout_report(model, test).collect()[0]
     n_test = int(holdout["n_test"])
-    n_train = int(counts["n_read"]) - int(counts["n_set_aside"]) - n_test
+    n_train = train.count()
     report = {
         "n_read": int(counts["n_read"]),
         "n_set_aside": int(counts["n_set_aside"]),
@@ -104,19 +104,15 @@ def train_claim_model(
 
 
 def save_training(spark: SparkSession, result: TrainingResult, path: str) -> None:
-    """Save the model with its tuning table and report (the model's metadata goes last)."""
+    """Save the model together with its tuning table and report."""
     result.report["model_location"] = path
-    spark.createDataFrame(result.tuning, TUNING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        join_path(path, "tuning")
-    )
-    spark.createDataFrame([result.report], REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        join_path(path, "report")
-    )
-    result.model.save(spark, path)
+    tuning = spark.createDataFrame(result.tuning, TUNING_SCHEMA)
+    result.model.save(spark, path, {"tuning": tuning, "report": spark.createDataFrame([result.report], REPORT_SCHEMA)})
 
 
 def load_training(spark: SparkSession, path: str) -> TrainingResult:
     model = ForestModel.load(spark, path)
+    path = saved_model(spark, path)
     tuning = [r.asDict() for r in spark.read.parquet(join_path(path, "tuning")).orderBy("candidate").collect()]
     report = spark.read.parquet(join_path(path, "report")).collect()[0].asDict()
     return TrainingResult(model, tuning, report)
@@ -148,11 +144,12 @@ def build_claim_frequency_model(
         set_aside_path=join_path(run, "set_aside"),
     )
     save_training(spark, result, location)
-    _MEMO[_model_key(spark, data_dir, seed, num_trees, max_depths)] = result
+    _MEMO[spark.sparkContext.applicationId, _model_key(spark, data_dir, seed, num_trees, max_depths)] = result
     return spark.createDataFrame([result.report], REPORT_SCHEMA)
 
 
-_MEMO: dict[str, TrainingResult] = {}
+# Results hold tables of the session that made them, so each application keeps its own.
+_MEMO: dict[tuple[str, str], TrainingResult] = {}
 
 
 def _model_key(spark: SparkSession, data_dir: str, seed: int, num_trees, max_depths) -> str:
@@ -175,13 +172,14 @@ def trained_model(
     over the same table loads it instead of training again.
     """
     digest = _model_key(spark, data_dir, seed, num_trees, max_depths)
-    if digest in _MEMO:
-        return _MEMO[digest]
+    kept = (spark.sparkContext.applicationId, digest)
+    if kept in _MEMO:
+        return _MEMO[kept]
     path = join_path(scratch_root(spark), "models", f"{DEFAULT_MODEL_NAME}_{digest}")
-    if is_committed(spark, join_path(path, "metadata")):
+    if path_exists(spark, join_path(path, "saves")):
         result = load_training(spark, path)
     else:
         result = train_claim_model(spark, tables.policy_records(spark, data_dir), seed, num_trees, max_depths)
         save_training(spark, result, path)
-    _MEMO[digest] = result
+    _MEMO[kept] = result
     return result

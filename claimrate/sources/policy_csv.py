@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from claimrate.config import POLICY_COLUMN_NAMES
 from claimrate.sources.policy_table import MissingColumnError, project_schema
+from claimrate.sources.storage import cut_lineage
 
 # Field texts that mean "missing", as the common CSV readers treat them.
 NULL_TOKENS = (
@@ -35,9 +36,6 @@ NULL_TOKENS = (
     "#NA",
 )
 
-# Widest header the parser reads; names past this field are not bound.
-MAX_FIELDS = 64
-
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 EXTRA_CSV_COLUMNS = ("Notes",)
@@ -47,7 +45,7 @@ def _fields_schema(width: int) -> str:
     return T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)]).simpleString()
 
 
-def split_fields(line: Column, width: int = MAX_FIELDS) -> Column:
+def split_fields(line: Column, width: int) -> Column:
     """The line's fields as an array of unquoted texts (NULL past the last field)."""
     parsed = F.from_csv(line, _fields_schema(width), _CSV_OPTIONS)
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
@@ -61,10 +59,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_name``, ``header_line_no`` and ``header`` names.
 
     The header is the file's line with the smallest ``line_no``. Names keep
-    case and white space; an empty name (the unnamed index column) is "".
+    case and white space; an empty name (the unnamed index column) is "". The
+    table is computed at once, so that it always shows the files of this call.
     """
-    first = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("h"))
-    parsed = split_fields(F.col("h.line"))
+    first = cut_lineage(lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("h")))
+    # No header has more fields than commas and one.
+    width = first.agg(F.max(F.size(F.split("h.line", ",")))).collect()[0][0] or 1
+    parsed = split_fields(F.col("h.line"), width)
     # The parser returns a fixed-width array; the header ends at its last named field.
     n_fields = F.array_max(F.transform(parsed, lambda x, i: F.when(x.isNotNull(), i + 1)))
     names = F.transform(parsed, lambda x: F.coalesce(x, F.lit("")))
@@ -75,10 +76,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _null_if_token(value: Column) -> Column:
-    return F.when(value.isNull() | value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
-
-
 def parse_policy_lines(
     lines: DataFrame,
     columns: tuple[str, ...] = POLICY_COLUMN_NAMES + EXTRA_CSV_COLUMNS,
@@ -90,19 +87,19 @@ def parse_policy_lines(
     a column the file's header lacks is NULL. Other values are kept byte for
     byte. Records sent again in a later file stay separate rows.
     """
-    headers = file_headers(lines).persist() if headers is None else headers
-    # Records are parsed as wide as the widest header: fields past it have no name to bind to.
-    width = headers.agg(F.max(F.size("header"))).collect()[0][0] or 1
-    records = lines.join(headers, "file_name").where(
+    headers = file_headers(lines) if headers is None else headers
+    # Names are looked up once per file; a record only picks fields by position.
+    positions = F.array(*[F.array_position("header", F.lit(name)).cast("int") for name in columns])
+    bound = cut_lineage(headers.select("file_name", "header_line_no", positions.alias("_at"), F.size("header").alias("_n")))
+    width = bound.agg(F.max("_n")).collect()[0][0] or 1
+    records = lines.join(bound, "file_name").where(
         (F.col("line_no") > F.col("header_line_no")) & ~_is_blank(F.col("line"))
     )
-    # Parse each line once into its own column; names then bind by position lookups on it.
-    parsed = records.select("file_name", "line_no", "header", split_fields(F.col("line"), width).alias("_fields"))
+    fields = F.transform(split_fields(F.col("line"), width), lambda x: F.when(~x.isin(*NULL_TOKENS), x))
+    parsed = records.select("file_name", "line_no", "_at", fields.alias("_fields"))
     out = [F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no")]
-    for name in columns:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        out.append(_null_if_token(value).alias(name))
+    # Position 0 means that the file lacks the column; looking up field -1 there finds nothing.
+    out += [F.get("_fields", F.get("_at", F.lit(i)) - 1).alias(name) for i, name in enumerate(columns)]
     return parsed.select(*out)
 
 
@@ -153,7 +150,6 @@ def require_declared_columns(
         .where(F.size("missing_columns") > 0)
         .select("file_name", "missing_columns")
         .orderBy("file_name")
-        .limit(20)
         .collect()
     )
     if bad:

@@ -81,3 +81,24 @@ def test_delivered_files_read_as_lines(spark, tmp_path):
     parsed = {(r.file_name, r.line_no): r for r in parse_policy_lines(lines).collect()}
     assert set(parsed) == {("one.csv", 2), ("one.csv", 4), ("two.csv", 2)}
     assert parsed[("two.csv", 2)].Notes == "été" and parsed[("one.csv", 2)].VehBrand == "B12 "
+
+
+def write_lines(spark, path, files):
+    rows = [(n * 1000 + i, name, i, line) for n, (name, lines) in enumerate(files) for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string").write.mode("append").parquet(path)
+
+
+def test_files_that_arrive_later_in_a_session_are_read(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    write_lines(spark, path, [("a.csv", ["IDpol,Area", "1,A"])])
+    assert parse_policy_lines(spark.read.parquet(path)).count() == 1
+    write_lines(spark, path, [("b.csv", ["Area,IDpol", "B,2", "C,3"])])
+    found = parse_policy_lines(spark.read.parquet(path), ("IDpol", "Area")).collect()
+    assert {(r.IDpol, r.Area) for r in found} == {("1", "A"), ("2", "B"), ("3", "C")}
+
+
+def test_columns_far_to_the_right_are_bound(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    more = ",".join(f"x{i}" for i in range(150))
+    write_lines(spark, path, [("a.csv", [f"{more},Area", ",".join("9" * 150) + ",D"])])
+    assert [r.Area for r in parse_policy_lines(spark.read.parquet(path), ("Area",)).collect()] == ["D"]
