@@ -118,9 +118,23 @@ def linked_groups(
     late = cut_lineage(confirm(cut_lineage(pairs.select("a", "b").distinct())))
     large = placed.where(F.col("_n") > few)
     if not large.isEmpty():
-        families = components(star_pairs(large, key, "id")).toDF("id", "family")
+        # what is connected already acts as one node
+        joined = components(star_pairs(large.select(key, F.col("component").alias("id")).distinct(), key, "id"))
+        members = large.select("id", "component").distinct()
+        families = members.join(joined.toDF("component", "family"), "component").select("id", "family")
         late = cut_lineage(late.unionByName(compare(families)))
-    return groups if late.isEmpty() else components(links.unionAll(late))
+    return groups if late.isEmpty() else merged_groups(groups, late)
+
+
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links (a, b) between nodes, most of which may be in ``groups`` (node, component)."""
+    new = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
+    nodes = cut_lineage(groups.unionByName(new.withColumn("component", F.col("node"))))
+    a, b = nodes.toDF("a", "_of_a"), nodes.toDF("b", "_of_b")
+    between = links.join(a, "a").join(b, "b").where("_of_a <> _of_b")
+    between = between.select(F.least("_of_a", "_of_b").alias("a"), F.greatest("_of_a", "_of_b").alias("b")).distinct()
+    merged = components(between).toDF("component", "_merged")
+    return cut_lineage(nodes.join(merged, "component", "left").select("node", F.coalesce("_merged", "component").alias("component")))
 
 
 def deal_blocks(members: DataFrame, group: str, block: int, small_groups: int = 256) -> DataFrame:
