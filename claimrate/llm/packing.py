@@ -9,8 +9,10 @@ best; a tree over remaining capacities finds it in a few steps.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -73,30 +75,78 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
+# letters that lower-casing leaves as they are, and punctuation that may follow a word
+LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
+MARKS = ".,;:!?"
+WORD_END = "</w>"
+
+
 class WordTokenizer:
-    """Token ids of whole texts, as bytes, from the ids of their words.
+    """Token ids of whole texts, as bytes, with each distinct word tokenised once.
 
-    For tokenizers that drop white space and never join what it separates.
+    This needs a tokenizer that drops white space, ignores case and parts
+    letters from punctuation. Texts go whole through any other tokenizer.
     """
 
-    def __init__(self, file: str, kept: int = 400_000):
+    def __init__(self, file: str, kept: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.kept = kept
+        whole, *parts = self._ids(["One  two,\nThree.", "one", "two", ",", "three", "."])
+        self.by_words = whole == b"".join(parts)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in coded]
+
+    def _ids_of_letters(self, words: list[str], together: int = 500) -> list[bytes]:
+        """Ids of words of letters only, many in one call: tokens that end a word part them again."""
+        found = []
+        groups = [words[i : i + together] for i in range(0, len(words), together)]
+        for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
+            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(group):
+                found += [ids[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            else:
+                found += self._ids(group)
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        stems, others = {}, []
+        for word in words:
+            stem = word.lower().rstrip(MARKS)
+            if LETTERS(stem):
+                stems[word] = stem
+            else:
+                others.append(word)
+        self.known.update(zip(others, self._ids(others)))
+        distinct, marks = list(set(stems.values())), {word[len(stem) :] for word, stem in stems.items()}
+        stem_ids, mark_ids = dict(zip(distinct, self._ids_of_letters(distinct))), dict(zip(marks, self._ids(list(marks))))
+        for word, stem in stems.items():
+            self.known[word] = stem_ids[stem] + mark_ids[word[len(stem) :]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_words:
+            return self._ids(texts)
         split = [text.split() for text in texts]
-        known = self.known
-        new = [word for word in set().union(*split) if word not in known]
-        if len(known) + len(new) > self.kept:
-            known.clear()
-            new = list(set().union(*split))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
+        words = set().union(*split)
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > self.kept:
+            self.known.clear()
+            new = words
+        self._learn(new)
+        return [b"".join([self.known[word] for word in words]) for words in split]
+
+
+@lru_cache(1)
+def word_tokenizer(file: str) -> WordTokenizer:
+    """One tokenizer for each worker process, whose words later tasks know already."""
+    return WordTokenizer(file)
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
@@ -104,7 +154,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
     ship_package_code()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
         for large in batches:
             for low in range(0, large.num_rows, 1000):

@@ -168,6 +168,16 @@ def test_mixed_documents_come_in_order_and_number(spark, rows):
     assert words == Counter({i: r.taken for i, r in plan.items() if r.taken})
 
 
+def test_words_learned_apart_give_the_ids_of_whole_texts():
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = ["", "One two, TWO; two.", "It's DON'T 12,5 &&&. a,b", "Ça ŒUVRE straße \u212a e\u0301t\u00e9 \u0130stanbul\u00a0x", "<|endoftext|> end"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        words = packing.WordTokenizer(os.path.join(folder, name), kept=5)
+        expected = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in words.encode([text])] == expected
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == expected
+
+
 def test_packing_places_every_token_once(spark, rows):
     from tokenizers import Tokenizer
 
