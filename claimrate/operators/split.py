@@ -29,6 +29,7 @@ from claimrate.config import (
     PolicyColumns,
 )
 from claimrate.functions.expressions import split_hash
+from claimrate.sources.storage import cut_lineage
 
 # Hex digits of the hash that name a ranking bucket: at most 16^5 (about a million) buckets,
 # so the table of bucket offsets is small enough to broadcast at any input size.
@@ -102,3 +103,21 @@ def rank_split(
     is_test = F.col("split_rank") <= n_test
     fold = F.when(~is_test, fold_of(F.col("split_rank") - n_test, n - n_test, num_folds))
     return ranked.withColumn("is_test", is_test).withColumn("fold", fold)
+
+
+def ordered_runs(df: DataFrame, order: tuple[str, ...], runs: int, run_col: str) -> DataFrame:
+    """``df`` with ``run_col``: its rows in ascending ``order``, cut into consecutive runs numbered from 1.
+
+    Run sizes differ by at most one, the first ones being larger. ``order`` must
+    tell all rows apart. Rows are sorted by ranges over the cluster, and each
+    range's size gives the next one's offset, so no task sees all rows.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(width, *order).withColumn("_range", F.spark_partition_id()))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    n = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n")).scalar()
+    rank = F.col("_off") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranked = ranged.join(F.broadcast(offsets), "_range").withColumn("_rank", rank)
+    return ranked.select(*df.columns, fold_of(F.col("_rank"), n, runs).alias(run_col))

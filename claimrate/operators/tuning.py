@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,3 +238,19 @@ def summarize_candidates(fold_scores: DataFrame) -> DataFrame:
         "mean_r2",
         F.col("_best").isNotNull().alias("is_best"),
     )
+
+
+def fold_spread(candidates: DataFrame) -> DataFrame:
+    """How steady each candidate of :func:`summarize_candidates` is: its rank on every fold and the spread of its scores.
+
+    Rank 1 is the best score on a fold; equal scores share a rank.
+    """
+    scores = candidates.select("candidate", F.posexplode("fold_r2").alias("_fold", "_r2"))
+    rank = F.rank().over(Window.partitionBy("_fold").orderBy(F.desc_nulls_last("_r2")))
+    ranked = scores.withColumn("_rank", rank).groupBy("candidate").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_fold", "_rank"))), lambda s: s["_rank"]).alias("fold_rank"),
+        F.stddev_pop("_r2").alias("std_r2"),
+    )
+    return candidates.join(ranked, "candidate").select(
+        "num_trees", "max_depth", "fold_r2", "fold_rank", "mean_r2", "std_r2", "is_best"
+    )

@@ -6,7 +6,11 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from claimrate.config import DEFAULT_COLUMNS, POLICY_COLUMN_NAMES, POLICY_SCHEMA
+from claimrate.operators.eligibility import good_label_and_weight
 from claimrate.sources import tables
 from claimrate.sources.policy_csv import (
     file_headers,
@@ -17,7 +21,7 @@ from claimrate.sources.policy_csv import (
 )
 from claimrate.sources.policy_table import project_schema, write_new_table, write_table_once
 from claimrate.sources.requests import duplicate_deliveries, request_frame
-from claimrate.sources.storage import is_committed, join_path, scratch_root
+from claimrate.sources.storage import cut_lineage, is_committed, join_path, scratch_root
 
 
 def policy_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,50 @@ def ingest_policy_csv_if_absent(spark: SparkSession, data_dir: str, target: str
     return ingest_csv_lines(spark, tables.policy_csv_lines(spark, data_dir), target)
 
 
+def reconcile_deliveries(lines: DataFrame) -> DataFrame:
+    """Per delivered file: records, records of policies sent before, and records that may not train.
+
+    Files count as delivered in code-point order of their names. The records of
+    all files together are checked as one policy table: of exact repeats only
+    the earliest may train, and of a policy with differing records none. A
+    record without a policy number is never sent before nor in conflict.
+    """
+    key = DEFAULT_COLUMNS.key
+    place = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
+    headers = file_headers(lines)
+    records = cut_lineage(project_schema(parse_policy_lines(lines, headers=headers), T.StructType(place.fields + POLICY_SCHEMA.fields)))
+
+    sent = records.where(F.col(key).isNotNull()).groupBy(key, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    earliest = sent.groupBy(key).agg(F.min("file_name").alias("_earliest"))
+    again = sent.join(earliest, key).where(F.col("file_name") > F.col("_earliest"))
+
+    versions = records.groupBy(*POLICY_COLUMN_NAMES).agg(F.min(F.struct("file_name", "line_no")).alias("_at"))
+    versions = versions.select(key, "_at.file_name", good_label_and_weight().alias("_good"))
+    single = versions.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min("file_name").alias("file_name"), (F.min("_good") & (F.count(F.lit(1)) == 1)).alias("_good")
+    )
+    fit = single.unionByName(versions.where(F.col(key).isNull())).where("_good")
+
+    def per_file(rows: DataFrame, count: F.Column, name: str) -> DataFrame:
+        return rows.groupBy("file_name").agg(count.alias(name))
+
+    counted = headers.select("file_name")
+    counted = counted.join(per_file(records, F.count(F.lit(1)), "_records"), "file_name", "left")
+    counted = counted.join(per_file(again, F.sum("n"), "_again"), "file_name", "left")
+    counted = counted.join(per_file(fit, F.count(F.lit(1)), "_fit"), "file_name", "left").na.fill(0)
+    return counted.select(
+        "file_name",
+        F.col("_records").alias("n_records"),
+        F.col("_again").alias("n_already_sent"),
+        (F.col("_records") - F.col("_fit")).alias("n_set_aside"),
+    )
+
+
+def csv_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered CSV file brought: new records, repeats and records set aside."""
+    return reconcile_deliveries(tables.policy_csv_lines(spark, data_dir))
+
+
 def policy_table_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the policy table as a new table and read it back; an existing table is an error."""
     target = target or join_path(scratch_root(spark), "tables", f"policy_copy_{uuid.uuid4().hex}")

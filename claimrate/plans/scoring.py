@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, DEFAULT_SEED
 from claimrate.operators.forest import ForestModel
-from claimrate.plans.modelling import holdout_report
+from claimrate.operators.split import ordered_runs
+from claimrate.operators.tuning import fold_spread
+from claimrate.plans.modelling import holdout_report, unseen_flag
 from claimrate.plans.portfolio import eligible, policies
-from claimrate.plans.training import DEFAULT_MODEL_NAME, trained_model
+from claimrate.plans.training import DEFAULT_MODEL_NAME, TUNING_SCHEMA, trained_model
 from claimrate.sources import tables
 from claimrate.sources.policy_table import write_new_table
 from claimrate.sources.requests import request_frame
@@ -162,6 +164,56 @@ def expected_claims_by_region(spark: SparkSession, data_dir: str, seed: int = DE
     )
 
 
+def lift_by_decile(scored: DataFrame) -> DataFrame:
+    """Observed against expected claims per tenth of the scored policies, from the lowest predictions to the highest.
+
+    ``lift`` is a tenth's claims per year over those of all policies. Tenths
+    without policies have no row.
+    """
+    columns = scored.select(COLS.key, COLS.claims, COLS.exposure, "prediction")
+    tenths = _expected_vs_observed(ordered_runs(columns, ("prediction", COLS.key), 10, "decile"), "decile")
+    overall = tenths.agg((F.sum("observed_claims") / F.sum("exposure")).alias("r")).scalar()
+    observed = F.col("observed_claims") / F.col("exposure")
+    return tenths.select(
+        "*",
+        observed.alias("observed_rate"),
+        (F.col("expected_claims") / F.col("exposure")).alias("predicted_rate"),
+        F.try_divide(observed, overall).alias("lift"),
+    )
+
+
+def holdout_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lift check of the trained model on the held-out policies."""
+    model = trained_model(spark, data_dir).model
+    return lift_by_decile(model.transform(_test_rows(spark, data_dir)))
+
+
+def requests_by_month(model: ForestModel, requests: DataFrame) -> DataFrame:
+    """Requests per calendar month (UTC) in which the client made them, to watch the scored population drift.
+
+    Counts each request once, with those that hold a level unknown to the
+    model, and averages their predictions.
+    """
+    first = request_frame(requests, keep=("requested_at",)).withColumn("_unseen", unseen_flag(model.vocabulary))
+    month = F.date_format(F.to_utc_timestamp("requested_at", F.current_timezone()), "yyyy-MM")
+    return model.transform(first).groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if("_unseen").alias("n_unseen"),
+        F.avg(F.col("_unseen").cast("double")).alias("unseen_share"),
+        F.avg("prediction").alias("mean_prediction"),
+    )
+
+
+def score_requests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume, unknown levels and mean predicted rate of the logged requests."""
+    return requests_by_month(trained_model(spark, data_dir).model, tables.score_requests(spark, data_dir))
+
+
+def cv_candidate_fold_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and fold ranks of every candidate that the trained model was chosen from."""
+    return fold_spread(spark.createDataFrame(trained_model(spark, data_dir).tuning, TUNING_SCHEMA))
+
+
 def score_table(model: ForestModel, rows: DataFrame) -> DataFrame:
     """Annual rate and expected claims (rate x exposure) for every row, repeats kept."""
     scored = model.transform(rows)
