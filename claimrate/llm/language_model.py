@@ -34,15 +34,14 @@ class ModelSize:
     The network learns in two rounds. About ``first_documents`` training
     documents give its start in a single task, in passes over about
     ``first_tokens`` tokens in all but no more than ``most_passes``;
-    then one in ``one_in`` of all training documents, a share that grows with
-    the corpus, refines it in parallel. Word counts cover every document.
+    then every training document refines it in parallel. Word counts cover
+    every document too.
     """
 
     own_words: int = 1024
     looked_up: int = 1 << 18
     hidden: int = 16
     classes: int = 32
-    one_in: int = 12
     first_documents: int = 2000
     first_tokens: int = 3_000_000
     most_passes: int = 40
@@ -178,8 +177,7 @@ def train_network(documents: DataFrame, text: str, doc_id: str, vocabulary: Voca
     place = F.pmod(F.xxhash64(F.col(doc_id).cast("string"), F.lit("network")), F.lit(1 << 30))
     texts = documents.select(F.col(text).cast("string").alias("text"), place.alias("place"))
     start = texts.where(F.col("place") < (1 << 30) * min(1.0, size.first_documents / max(1, vocabulary.texts)))
-    share = texts.where(F.pmod("place", F.lit(size.one_in)) == 0)
-    for part, rate, total in ((start.coalesce(1), 0.01, size.first_tokens), (share, 0.005, 1)):
+    for part, rate, total in ((start.coalesce(1), 0.01, size.first_tokens), (texts, 0.005, 1)):
         learned = part.select("text").mapInArrow(learn(pack(weights), rate, total), schema)
         parts = learned.repartition(size.averaging_tasks).mapInPandas(average, schema).toPandas()
         if len(parts):

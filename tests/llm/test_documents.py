@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimrate.llm import boosting, curriculum, language_model, near_duplicates, packing, quality, toxicity
+from claimrate.llm import boosting, curriculum, language_model, near_duplicates, packing, quality, recurrent, toxicity
 from claimrate.llm.shared import held_out
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n long, id string, component string, score double"
@@ -132,6 +132,17 @@ def test_recurrent_model_learns_order(spark):
     assert sum(r.score for r in found) > 0.7 * sum(r.base_score for r in found)
 
 
+def test_network_learns_from_every_training_text(spark):
+    """Each text has a word of its own, whose weights only that text can move."""
+    documents = frame(spark, [(i, f"own{i} " + "then come the same words " * 3, "a") for i in range(300)])
+    size = language_model.ModelSize(first_documents=20)
+    vocabulary = language_model.Vocabulary.of(language_model.word_counts(documents, "text"), size)
+    shape, weights = language_model.train_network(documents, "text", "doc_id", vocabulary, size)
+    before = recurrent.new_weights(shape, vocabulary.token_counts)
+    moved = np.abs(weights["input"] - before["input"]).max(axis=1) > 1e-5
+    assert moved[vocabulary.tokens[vocabulary.tokens >= 0]].sum() >= 300 + 5
+
+
 def test_mixture_meets_targets(spark, rows):
     found = curriculum.plan_mixture(frame(spark, rows)).collect()
     assert len(found) == len(rows)
