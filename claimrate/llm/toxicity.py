@@ -167,6 +167,8 @@ class Restorer:
 
 # a marker's texts are toxic as often as if 19 of 20 had been so before counting
 HIT, MISS = 19.0, 1.0
+# log odds that a clue needs among the texts that no other marker explains
+ALONE = 11.5
 UNMARKED = 0.01
 
 
@@ -178,14 +180,18 @@ def clues(plain: str, shortest: int = 4, longest: int = 8) -> set[str]:
 
 def evidence(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
     """Log odds that a clue marks toxic texts, and isn't found in them by chance as often as in any other."""
-    chance = np.vectorize(lgamma, otypes=[float])
+
+    def chance(counts: np.ndarray) -> np.ndarray:
+        values, at = np.unique(counts, return_inverse=True)
+        return np.array([lgamma(x) for x in values.tolist()])[at]
+
     marked = chance(HIT + toxic) + chance(MISS + clean) - chance(HIT + MISS + toxic + clean)
     marked -= lgamma(HIT) + lgamma(MISS) - lgamma(HIT + MISS)
     return marked - toxic * np.log(base) - clean * np.log1p(-base)
 
 
 def choose_markers(
-    labels: np.ndarray, found: list[np.ndarray], clues_found: int, plain: float = 16.0, alone: float = 11.5
+    labels: np.ndarray, found: list[np.ndarray], clues_found: int, plain: float = 16.0, alone: float = ALONE
 ) -> dict[int, float]:
     """Markers, each with the chance that a text with it is toxic.
 
@@ -228,12 +234,13 @@ class Detector:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, held_out: F.Column, sample_rows: int = 20_000, candidates: int = 10_000
+    documents: DataFrame, labels: DataFrame, held_out: F.Column, sample_rows: int = 20_000
 ) -> Detector:
     """Learn markers from at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
-    The character model counts all documents. Markers come from the
-    ``candidates`` clues that labelled documents speak for most.
+    The character model counts all documents. Texts that are equal once restored
+    count once, so copies lend their words no weight. Every clue that toxic texts
+    have more often than others, and often enough to be a marker, is weighed.
     """
     ship_package_code()
     model = character_model(documents).tolist()
@@ -244,7 +251,7 @@ def fit_toxicity(
         for frame in frames:
             yield frame.assign(text=[restorer.plain(text or "") for text in frame["text"]])
 
-    sample = cut_lineage(sample.mapInPandas(prepare, "text string, label double"))
+    sample = cut_lineage(sample.mapInPandas(prepare, "text string, label double").distinct())
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -252,13 +259,18 @@ def fit_toxicity(
             for text, label in zip(frame["text"], frame["label"]):
                 counted[label > 0].update(clues(text))
             for side, counts in counted.items():
-                yield pd.DataFrame({"clue": list(counts), "n": list(counts.values())}).assign(toxic=side)
+                if counts:
+                    yield pd.DataFrame({"clue": list(counts), "n": list(counts.values())}).assign(toxic=side)
 
     sides = sample.mapInPandas(count, "clue string, n long, toxic boolean").groupBy("clue").agg(
         *(F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for side, name in ((F.col("toxic"), "t"), (~F.col("toxic"), "c")))
     )
-    strong = sides.where("t >= 3 and t > c").orderBy(F.desc(F.col("t") - 5 * F.col("c")), "clue").limit(candidates)
-    names = [row["clue"] for row in strong.collect()]
+    texts, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    # without clean texts a clue's odds are highest: too few toxic ones can't reach what a marker needs
+    enough = np.flatnonzero(evidence(np.arange(toxic + 1), np.zeros(toxic + 1), (toxic + 0.5) / (texts + 1)) >= ALONE)
+    least = max(3, int(enough[0])) if len(enough) else toxic + 1
+    strong = sides.where((F.col("t") >= least) & (F.col("t") > F.col("c"))).select("clue")
+    names = sorted(row["clue"] for row in strong.collect())
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = _finder({name: i for i, name in enumerate(names)})

@@ -262,6 +262,18 @@ def test_disguised_insults_are_found(spark):
     assert all(r.predicted == int(r.doc_id % 5 == 0 and r.doc_id < 900) for r in found)
 
 
+def test_copies_of_a_long_toxic_text_hide_no_marker(spark):
+    """Made-up texts: one of 2,500 random words, copied 60 times, and 25 different ones with an insult."""
+    rng = random.Random(8)
+    long = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(2500))
+    made = [(i, long, "a") for i in range(60)]
+    made += [(i, f"{sentence(rng, 20)} number{'abcdefghij'[i % 10]} {'idiot' if i < 85 else 'friend'} {rng.choice(long.split())}", "a") for i in range(60, 400)]
+    labels = spark.createDataFrame([(i, None, int(i < 85)) for i in range(400)], "doc_id long, quality int, toxic int")
+    assert " idiot " in toxicity.fit_toxicity(frame(spark, made), labels, F.lit(False)).markers
+    clean = labels.withColumn("toxic", F.lit(0))
+    assert toxicity.fit_toxicity(frame(spark, made), clean, F.lit(False)).markers == {}
+
+
 def test_empty_tables_give_empty_results(spark):
     nothing = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
