@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrate.llm import recurrent
-from claimrate.llm.words import Words, hash_words
+from claimrate.llm.words import Words, hash_words, small_batches
 from claimrate.sources.storage import cut_lineage
 from claimrate.workers import ship_package_code
 
@@ -65,7 +65,7 @@ def word_counts(documents: DataFrame, text: str) -> DataFrame:
     ship_package_code()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0, 16 << 20):
             hashes, kinds, _ = sequences(batch.column(0))
             found, at, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -208,7 +208,7 @@ def score_documents(
     rest = np.log10(vocabulary.rest)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             hashes, kinds, first = sequences(batch.column("text"))
             tokens, n, own = vocabulary.look_up(hashes, kinds)
             texts = np.repeat(np.arange(batch.num_rows), np.diff(first))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrate.llm.shared import deal_blocks, linked_groups, spanning_links, spread_join, stored
-from claimrate.llm.words import hash_words, mix
+from claimrate.llm.words import hash_words, mix, small_batches
 from claimrate.sources.storage import cut_lineage
 from claimrate.workers import ship_package_code
 
@@ -67,8 +67,9 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     here = at[(at == begin) | (at + words <= end)]
     padded = np.concatenate([found.hashes, np.zeros(words, np.uint64)])
     total = np.zeros(len(here), np.uint64)
-    for k in range(words):
-        factor = np.uint64((0xD6E8FEB86659FD93 * (2 * k + 1)) % 2**64)
+    # unrelated factors, so that no exchange of words leaves the sum as it was
+    factors = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
+    for k, factor in enumerate(factors):
         total += np.where(here + k < end[here], padded[here + k] * factor, np.uint64(0))
     total = mix(total)
     bounds = np.searchsorted(here, found.first)
@@ -143,7 +144,7 @@ def signatures(documents: DataFrame, rule: Similarity, doc_id: str = "doc_id", t
     ship_package_code()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets, bounds = shingle_sets(batch.column(1), rule.words)
             sizes = np.diff(bounds)
             regs = registers_of(sets, bounds, rule.registers)
@@ -200,7 +201,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, rule: Similarity, doc_id
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets, bounds = shingle_sets(batch.column(1), rule.words)
             values = [sets[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), _binary(values)], ["id", "shingles"])

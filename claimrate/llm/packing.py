@@ -1,7 +1,6 @@
 """Pack tokenised documents into sequences of one length, by best-fit decreasing.
 
-Texts are split into words first and each distinct word of a batch is tokenised
-once. A document longer than a sequence gives full sequences until a remainder
+Texts are split into words first and each distinct word is tokenised once. A document longer than a sequence gives full sequences until a remainder
 is left. Remainders go, longest first, into the open sequence that they fill
 best; a tree over remaining capacities finds it in a few steps.
 """
@@ -12,7 +11,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -75,9 +75,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-# letters that lower-casing leaves as they are, and punctuation that may follow a word
+# letters that lower-casing leaves as they are
 LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
-MARKS = ".,;:!?"
 WORD_END = "</w>"
 
 
@@ -85,68 +84,100 @@ class WordTokenizer:
     """Token ids of whole texts, as bytes, with each distinct word tokenised once.
 
     This needs a tokenizer that drops white space, ignores case and parts
-    letters from punctuation. Texts go whole through any other tokenizer.
+    letters from punctuation, which a trial tells. Texts go whole through any
+    other tokenizer, and so do the few that hold its special tokens or
+    characters that only Python takes for white space. Words with and without
+    punctuation are remembered up to ``kept`` each.
     """
 
-    def __init__(self, file: str, kept: int = 600_000):
-        from tokenizers import Tokenizer
+    def __init__(self, file: str, kept: int = 800_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        self.letters = Tokenizer(self.tokenizer.model)
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), byte_level])
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.kept = kept
-        whole, *parts = self._ids(["One  two,\nThree.", "one", "two", ",", "three", "."])
-        self.by_words = whole == b"".join(parts)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        whole, *parts = self._ids(["One  two,\nThrée.", "one", "two", ",", "thrée", "."])
+        self.by_words = whole == b"".join(parts) and self._ids_of_letters(["one", "thrée"]) == [parts[0], parts[3]]
+        spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+        special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = special + [c for c, ids in zip(spaces, self._ids([f"a{c}b" for c in spaces])) if ids != self._ids(["a b"])[0]]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in coded]
 
     def _ids_of_letters(self, words: list[str], together: int = 500) -> list[bytes]:
-        """Ids of words of letters only, many in one call: tokens that end a word part them again."""
+        """Ids of lower-case words of letters only, many in one call: tokens that end a word part them again."""
         found = []
         groups = [words[i : i + together] for i in range(0, len(words), together)]
-        for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
-            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
+        for group, coded in zip(groups, self.letters.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
             if len(ends) == len(group):
+                ids = ids.tobytes()
                 found += [ids[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]
             else:
                 found += self._ids(group)
         return found
 
     def _learn(self, words: set[str]) -> None:
-        stems, others = {}, []
-        for word in words:
-            stem = word.lower().rstrip(MARKS)
-            if LETTERS(stem):
-                stems[word] = stem
-            else:
-                others.append(word)
-        self.known.update(zip(others, self._ids(others)))
-        distinct, marks = list(set(stems.values())), {word[len(stem) :] for word, stem in stems.items()}
-        stem_ids, mark_ids = dict(zip(distinct, self._ids_of_letters(distinct))), dict(zip(marks, self._ids(list(marks))))
-        for word, stem in stems.items():
-            self.known[word] = stem_ids[stem] + mark_ids[word[len(stem) :]]
+        """Take in words by their stems and punctuation, of which there are far fewer."""
+        stems = {word: word.rstrip(punctuation) for word in words}
+        stems = {word: stem if LETTERS(stem) else word for word, stem in stems.items()}
+        marks = {word: word[len(stem) :] for word, stem in stems.items()}
+        new = {part for part in [*stems.values(), *marks.values()] if part not in self.parts}
+        if len(self.parts) + len(new) > self.kept:
+            self.parts = {part: self.parts[part] for part in [*islice(self.parts, len(self.parts) // 2, None), *stems.values(), *marks.values()] if part in self.parts}
+        letters = [part for part in new if LETTERS(part)]
+        others = [part for part in new if not LETTERS(part)]
+        self.parts.update(zip(letters, self._ids_of_letters(letters)))
+        self.parts.update(zip(others, self._ids(others)))
+        self.known.update((word, self.parts[stem] + self.parts[marks[word]]) for word, stem in stems.items())
+
+    def _words(self, text: str, folded: str) -> list[str]:
+        """Words of a text, in lower case where that can't change their ids."""
+        try:
+            text.encode("latin-1")
+            return folded.split()
+        except UnicodeEncodeError:
+            return [word.lower() if word.isascii() else word for word in text.split()]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_words:
-            return self._ids(texts)
-        split = [text.split() for text in texts]
-        words = set().union(*split)
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > self.kept:
-            self.known.clear()
-            new = words
-        self._learn(new)
-        return [b"".join([self.known[word] for word in words]) for words in split]
-
-
-@lru_cache(1)
+        found = []
+        for text in texts:
+            folded = text.lower()
+            if not self.by_words or any(mark in folded for mark in self.whole):
+                found += self._ids([text])
+                continue
+            words = self._words(text, folded)
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                if len(self.known) + ids.count(None) > self.kept:
+                    self.known.clear()
+                self._learn({word for word in words if word not in self.known})
+                ids = list(map(self.known.get, words))
+            found.append(b"".join(ids))
+        return found
+
+
 def word_tokenizer(file: str) -> WordTokenizer:
-    """One tokenizer for each worker process, whose words later tasks know already."""
-    return WordTokenizer(file)
+    """One tokenizer for each worker process, whose words later tasks know already.
+
+    Every task brings its own copy of this code, so the tokenizer is kept with
+    the library's module, which all tasks of a process share.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_word_tokenizers", {})
+    if file not in kept:
+        kept[file] = WordTokenizer(file)
+    return kept[file]
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:

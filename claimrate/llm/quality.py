@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from claimrate.llm import boosting
 from claimrate.llm.shared import labelled_sample
-from claimrate.llm.words import hash_words
+from claimrate.llm.words import hash_words, small_batches
 from claimrate.workers import ship_package_code
 
 STATISTICS = (
@@ -43,8 +43,12 @@ def _runs(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def text_statistics(column: pa.Array) -> np.ndarray:
     """One row of STATISTICS per text: shares and logarithms, so that length alone doesn't rule."""
-    if not len(column):
-        return np.zeros((0, len(STATISTICS)), np.float32)
+    texts = pa.RecordBatch.from_arrays([column], ["text"])
+    parts = [_statistics(batch.column(0)) for batch in small_batches([texts], 0)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(STATISTICS)), np.float32)
+
+
+def _statistics(column: pa.Array) -> np.ndarray:
     words = hash_words(column)
     owner, n = words.owner(), words.counts()
     count = len(n)

@@ -8,10 +8,12 @@ the hash of every word in it; equal words have equal hashes in every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 17
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -75,6 +77,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(finishes) + 1
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int | str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts have about ``size`` bytes, a longer text being a slice of its own.
+
+    What a task works out from a text can take many times the text's memory, so
+    this bounds a task's memory however many rows come at once.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            done = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, done + size, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def count_words(column: pa.Array) -> np.ndarray:
     """Number of words of each text."""
     data, offsets = text_bytes(column)

@@ -3,15 +3,22 @@
 import math
 import os
 import random
+import subprocess
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimrate.llm import boosting, curriculum, language_model, near_duplicates, packing, quality, recurrent, toxicity
 from claimrate.llm.shared import held_out
+from claimrate.workers import ship_package_code
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n long, id string, component string, score double"
 
@@ -69,6 +76,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, rows, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
 
 
+@pytest.mark.parametrize("pair", ["yes no no yes|no yes yes no", "a b b a c|b a a b c", "a b c d e f|f e d c b a"])
+def test_the_order_of_words_tells_shingles_apart(spark, pair):
+    made = frame(spark, [(i, text, "a") for i, text in enumerate(pair.split("|"))])
+    size = min(5, len(pair.split("|")[0].split()))
+    found = near_duplicates.near_duplicates(made, near_duplicates.Similarity(words=size)).collect()
+    assert all(r.kept for r in found)
+
+
 def test_large_family_below_the_threshold_is_compared_in_blocks(spark):
     rng = random.Random(5)
     base = sentence(rng, 100, 10**6).split()
@@ -91,8 +106,6 @@ def test_one_of_each_group_stays(spark, rows):
 
 
 def test_register_estimate_is_close_to_the_true_similarity():
-    import pyarrow as pa
-
     rng = random.Random(1)
     shared = [f"s{k}" for k in range(4000)]
     a = shared + [f"a{rng.random()}" for _ in range(500)]
@@ -181,17 +194,30 @@ def test_mixed_documents_come_in_order_and_number(spark, rows):
 
 def test_words_learned_apart_give_the_ids_of_whole_texts():
     folder = os.environ["TOKENIZER_DIR"]
-    texts = ["", "One two, TWO; two.", "It's DON'T 12,5 &&&. a,b", "Ça ŒUVRE straße \u212a e\u0301t\u00e9 \u0130stanbul\u00a0x", "<|endoftext|> end"]
+    texts = [
+        "", "One two, TWO; two.", "It's DON'T 12,5 &&&. a,b x's' 'S' (two)", "Ça ŒUVRE straße \u212a e\u0301t\u00e9 \u0130stanbul\u00a0x",
+        "J\u030c \u03a3\u0391\u03a3 \u4f60\u597d\u3000\uff01", "<|endoftext|> end", "an<|endoftext|>end", "<|EndOfText|>", "a\x1cb c\x1f\x85d\x0be",
+    ]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        plain = Tokenizer.from_file(os.path.join(folder, name))
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         words = packing.WordTokenizer(os.path.join(folder, name), kept=5)
-        expected = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in words.encode([text])] == expected
         assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == expected
 
 
-def test_packing_places_every_token_once(spark, rows):
-    from tokenizers import Tokenizer
+def test_packing_needs_no_package_on_the_workers(tmp_path):
+    """A task's code, loaded by a Python process that can't import this package."""
+    ship_package_code()
+    (tmp_path / "code").write_bytes(cloudpickle.dumps(packing.word_tokenizer))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    program = "import pickle, sys; print(pickle.load(open('code', 'rb'))(sys.argv[1]).encode(['two two'])[0].hex())"
+    done = subprocess.run([sys.executable, "-I", "-c", program, file], cwd=tmp_path, capture_output=True, text=True)
+    ids = Tokenizer.from_file(file).encode("two two", add_special_tokens=False).ids
+    assert done.stdout.strip() == np.array(ids, "<u4").tobytes().hex(), done.stderr
+
 
+def test_packing_places_every_token_once(spark, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     unique = [r for i, r in enumerate(rows) if r[0] is not None and r not in rows[:i]]
     found = packing.pack_documents(frame(spark, unique)).toPandas()
@@ -241,6 +267,17 @@ def test_quality_on_held_out_documents(spark):
     assert all(r.predicted == int(r.doc_id % 3 > 0) for r in found if r.held_out and r.doc_id < 900)
 
 
+def test_statistics_of_many_texts_need_little_memory():
+    rng = random.Random(5)
+    texts = pa.array([sentence(rng, 400) for _ in range(1000)] * 10)
+    tracemalloc.start()
+    found = quality.text_statistics(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6 and len(found) == len(texts)
+    assert (found[:1000] == quality.text_statistics(texts[:1000])).all()
+
+
 def test_disguised_insults_are_found(spark):
     """Made-up insults, plain for learning and disguised in held-out texts."""
     rng = random.Random(6)
