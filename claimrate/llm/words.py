@@ -77,6 +77,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(finishes) + 1
 
 
+def _text_ends(column: pa.Array) -> np.ndarray:
+    """Running total of the bytes of a text column, or of all texts in a column of lists of structs."""
+    if pa.types.is_list(column.type):
+        texts = [part for part in column.flatten().flatten() if pa.types.is_string(part.type)]
+        ends = np.append(0, sum(_text_ends(part) for part in texts))
+        return ends[np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))]
+    return np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: int | str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts have about ``size`` bytes, a longer text being a slice of its own.
 
@@ -84,9 +93,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int | str, size: in
     this bounds a task's memory however many rows come at once.
     """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths, dtype=np.int64)
-        low = 0
+        ends, low = _text_ends(batch.column(column)), 0
         while low < batch.num_rows:
             done = ends[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(ends, done + size, "right")))
