@@ -5,23 +5,26 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrate.config import DEFAULT_COLUMNS, POLICY_COLUMN_NAMES, POLICY_SCHEMA
 from claimrate.operators.eligibility import good_label_and_weight
 from claimrate.sources import tables
+from claimrate.sources.loads import add_load, ledger, loads, not_loaded
 from claimrate.sources.policy_csv import (
     file_headers,
     header_report,
     parse_policy_lines,
     project_policy_records,
+    read_csv_files_as_lines,
     require_declared_columns,
+    typed_records,
 )
-from claimrate.sources.policy_table import project_schema, write_new_table, write_table_once
+from claimrate.sources.policy_table import MissingColumnError, project_schema, write_new_table, write_table_once
 from claimrate.sources.requests import duplicate_deliveries, request_frame
-from claimrate.sources.storage import cut_lineage, is_committed, join_path, scratch_root
+from claimrate.sources.storage import cut_lineage, is_committed, join_path, list_files, scratch_root
 
 
 def policy_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +76,90 @@ def ingest_policy_csv_if_absent(spark: SparkSession, data_dir: str, target: str
     return ingest_csv_lines(spark, tables.policy_csv_lines(spark, data_dir), target)
 
 
+def load_new_csv_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Append the records of all CSV files in ``folder`` that ``table`` doesn't hold yet, and return the table.
+
+    All new files are loaded together or none: a file that lacks a declared
+    column, or holds text where a number belongs, fails the run with its name,
+    and a run that was stopped can be repeated. Files are known by their names.
+    Returns file_name, load_no (which run brought the record) and the 12 policy
+    columns; a record sent again in a later file is a row again.
+    """
+    files = {path.rsplit("/", 1)[-1]: path for path in list_files(spark, folder)}
+    names = not_loaded(spark, table, list(files))
+    if names:
+        lines = read_csv_files_as_lines(spark, [files[name] for name in names])
+        headers = file_headers(lines)
+        require_declared_columns(lines, headers=headers)
+        empty = set(names) - {row.file_name for row in headers.select("file_name").collect()}
+        if empty:
+            raise MissingColumnError(f"CSV file without a header: {', '.join(sorted(empty))}")
+        records = parse_policy_lines(lines, POLICY_COLUMN_NAMES, headers)
+        add_load(spark, table, names, {"records": typed_records(records)})
+    parts = [join_path(path, "records") for _, path in loads(spark, table)]
+    schema = T.StructType([T.StructField("file_name", T.StringType()), *POLICY_SCHEMA.fields])
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return rows.join(ledger(spark, table), "file_name").select("file_name", "load_no", *POLICY_COLUMN_NAMES)
+
+
+def merge_versions(records: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The policy table after merging delivered files into it by policy number, in order of their names.
+
+    ``records`` has file_name, line_no and the 12 policy columns. Of a policy's
+    records in one file the last line counts; it replaces the policy's whole row.
+    ``current`` is the table before, from earlier files. Returns one row per
+    policy: the 12 columns, first_file, last_file and n_changes (how often a
+    merge changed the row). Records without a policy number are left out.
+    """
+    key = DEFAULT_COLUMNS.key
+    others = F.struct(*[c for c in POLICY_COLUMN_NAMES if c != key])
+    sent = records.where(F.col(key).isNotNull()).groupBy(key, "file_name").agg(F.max_by(others, "line_no").alias("_row"))
+    versions = sent.select(key, F.lit(1).alias("_turn"), F.col("file_name").alias("_first"), F.col("file_name").alias("_last"), F.lit(0).cast("long").alias("_before"), "_row")
+    if current is not None:
+        before = current.select(key, F.lit(0).alias("_turn"), F.col("first_file").alias("_first"), F.col("last_file").alias("_last"), F.col("n_changes").alias("_before"), others.alias("_row"))
+        versions = versions.unionByName(before)
+    order = F.struct("_turn", "_last")
+    previous = F.lag("_row").over(Window.partitionBy(key).orderBy("_turn", "_last"))
+    changed = (previous.isNotNull() & ~previous.eqNullSafe(F.col("_row"))).cast("long")
+    merged = versions.withColumn("_changed", changed).groupBy(key).agg(
+        F.max_by("_row", order).alias("_row"), F.min_by("_first", order).alias("first_file"), F.max_by("_last", order).alias("last_file"),
+        (F.sum("_before") + F.sum("_changed")).alias("n_changes"),
+    )
+    return merged.select(key, "_row.*", "first_file", "last_file", "n_changes").select(*POLICY_COLUMN_NAMES, "first_file", "last_file", "n_changes")
+
+
+def merge_deliveries(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Merge all delivered files that ``table`` hasn't taken yet, and return the table.
+
+    Each run writes the table anew beside the earlier version, which stays what
+    readers see until the new one is complete; so every file is applied in full
+    or not at all, and none twice. Records without a policy number are kept
+    apart, in the load's folder ``set_aside``.
+    """
+    headers = file_headers(lines)
+    names = not_loaded(spark, table, [row.file_name for row in headers.select("file_name").collect()])
+    versions = loads(spark, table)
+    current = spark.read.parquet(join_path(versions[-1][1], "policies")) if versions else None
+    if versions and not names:
+        return current
+    headers = headers.join(spark.createDataFrame([(name,) for name in names], "file_name string"), "file_name")
+    require_declared_columns(lines, headers=headers)
+    place = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    records = cut_lineage(project_schema(parse_policy_lines(lines, headers=headers), T.StructType(place + POLICY_SCHEMA.fields)))
+    merged = merge_versions(records, current)
+    if not names:
+        return merged
+    nameless = records.where(F.col(DEFAULT_COLUMNS.key).isNull())
+    add_load(spark, table, names, {"policies": merged, "set_aside": nameless})
+    return spark.read.parquet(join_path(loads(spark, table)[-1][1], "policies"))
+
+
+def merge_policy_deliveries(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every delivered policy once, with its latest row; without a table to keep current, a new one is made."""
+    table = table or join_path(scratch_root(spark), "tables", f"current_policies_{uuid.uuid4().hex}")
+    return merge_deliveries(spark, tables.policy_csv_lines(spark, data_dir), table)
+
+
 def reconcile_deliveries(lines: DataFrame) -> DataFrame:
     """Per delivered file: records, records of policies sent before, and records that may not train.
 

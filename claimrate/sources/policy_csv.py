@@ -10,11 +10,11 @@ quotes, ``""`` for a quote inside quotes. No field spans lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimrate.config import POLICY_COLUMN_NAMES
+from claimrate.config import POLICY_COLUMN_NAMES, POLICY_SCHEMA
 from claimrate.sources.policy_table import MissingColumnError, project_schema
 from claimrate.sources.storage import cut_lineage
 
@@ -162,19 +162,37 @@ def project_policy_records(records: DataFrame) -> DataFrame:
     return project_schema(records)
 
 
-def read_csv_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered CSV files into the lines layout used by the parser.
+def typed_records(records: DataFrame) -> DataFrame:
+    """``file_name`` and the 12 declared columns, typed; text where a number belongs fails the job, naming the file."""
 
-    Each file is read whole and split on line breaks, so line numbers are
-    exact; a single file must fit in one task, which holds for delivery files.
+    def typed(field: T.StructField) -> Column:
+        text = F.col(field.name)
+        number = text.try_cast("decimal(38,10)") if isinstance(field.dataType, T.IntegralType) else text
+        value = number.try_cast(field.dataType)
+        wrong = F.concat(F.lit("not a number in "), F.col("file_name"), F.lit(f", {field.name}: "), text)
+        return F.when(text.isNotNull() & value.isNull(), F.raise_error(wrong)).otherwise(value).alias(field.name)
+
+    return records.select("file_name", *[typed(field) for field in POLICY_SCHEMA.fields])
+
+
+def read_csv_files_as_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read delivered CSV files, of any size, into the lines layout used by the parser.
+
+    Spark cuts large files into blocks for many tasks. A line's number is its
+    place in its block after the lines of the blocks before. Blocks are cut anew
+    whenever files are read, so the lines are kept in the shared checkpoint folder.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_path"), F.col("value")
-    )
-    exploded = files.select(
-        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    )
-    return exploded.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    blocks = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
+    lines = cut_lineage(blocks)
+    sizes = lines.groupBy("_path", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_path", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # one row for each block of the input, which is a hundred megabytes or so
+    numbered = lines.join(F.broadcast(offsets), ["_path", "_block"])
+    return numbered.select("file_name", (F.col("_at") + F.col("_shift")).cast("bigint").alias("line_no"), "line")

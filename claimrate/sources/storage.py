@@ -24,6 +24,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Path and length of every file in ``folder``, but for hidden ones and those in folders below."""
+    fs, hpath = _fs_and_path(spark, folder)
+    files = [status for status in fs.listStatus(hpath) if status.isFile()]
+    return {f.getPath().toString(): f.getLen() for f in files if f.getPath().getName()[0] not in "._"}
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds the output of a finished Spark write.
 
