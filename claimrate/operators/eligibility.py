@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, POLICY_COLUMN_NAMES, PolicyColumns
+from claimrate.sources.storage import cut_lineage
 
 CHECKS = (
     "null_claimnb",
@@ -72,21 +73,23 @@ def classify_rows(
     ``repeated_row`` for each exact copy beyond the first, ``conflicting_idpol``
     for the remaining rows of a key with two or more distinct rows,
     ``bad_claimnb`` for a NULL or negative claim count, else ``bad_exposure``
-    for a NULL, zero or negative exposure.
+    for a NULL, zero or negative exposure. Rows without a key are no versions of
+    one another.
 
-    Distinct rows are counted once (combined map-side), so a group of copies
+    Distinct rows are counted once and kept (combined map-side), so a group of copies
     never gathers in one task; the first copy of each distinct row is
     classified, and the extra copies are regenerated from their count in
     chunks of at most ``COPIES_PER_CHUNK``, spread over the cluster, so even a
     group of copies holding a third of the table is rebuilt in parallel. The
     result depends only on the rows, not on their order or partitioning.
     """
-    distinct = df.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    versions = distinct.groupBy(cols.key).agg(F.count(F.lit(1)).alias("_versions"))
-    flagged = distinct.join(versions, cols.key)
+    distinct = cut_lineage(_distinct_rows(df.select(*columns), columns))
+    # few keys have several versions, so the rows themselves need not move to find them
+    conflicts = distinct.groupBy(cols.key).agg(F.count(F.lit(1)).alias("_versions")).where("_versions >= 2")
+    flagged = distinct.join(conflicts, cols.key, "left")
     claims, exposure = F.col(cols.claims), F.col(cols.exposure)
     first_reason = (
-        F.when(F.col("_versions") >= 2, F.lit("conflicting_idpol"))
+        F.when(F.col("_versions").isNotNull(), F.lit("conflicting_idpol"))
         .when(claims.isNull() | (claims < 0), F.lit("bad_claimnb"))
         .when(exposure.isNull() | (exposure <= 0), F.lit("bad_exposure"))
     )

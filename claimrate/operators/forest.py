@@ -417,6 +417,8 @@ class ForestModel:
     columns: PolicyColumns = DEFAULT_COLUMNS
     _arrays: list | None = field(default=None, repr=False)
 
+    kind = "forest"
+
     # ---- structure
     def forest_arrays(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         if self._arrays is None:
@@ -496,19 +498,9 @@ class ForestModel:
 
     # ---- persistence
     def save(self, spark: SparkSession, path: str, tables: dict[str, DataFrame] | None = None) -> None:
-        """Save the model under ``path``, where it takes the place of one saved before.
-
-        Every save writes a folder of its own, with any further ``tables``. The
-        list of saves gets its name last, so a save that stops halfway leaves
-        the earlier model as it was.
-        """
-        version = uuid.uuid4().hex
-        home = join_path(path, version)
-        for name, table in (tables or {}).items():
-            table.coalesce(1).write.parquet(join_path(home, name))
-        self.vocabulary.to_frame(spark).coalesce(1).write.parquet(join_path(home, "vocabulary"))
-        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.parquet(join_path(home, "forest"))
+        """Save the model, with any further ``tables``, under ``path``, where it takes the place of one saved before."""
         meta = {
+            "kind": self.kind,
             "num_trees": self.num_trees,
             "max_depth": self.max_depth,
             "seed": self.seed,
@@ -523,9 +515,8 @@ class ForestModel:
                 "weight": self.columns.weight,
             },
         }
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(join_path(home, "metadata"))
-        turn = max((t for t, _ in _saves(spark, path)), default=0) + 1
-        spark.createDataFrame([(f"{turn} {version}",)], "value string").coalesce(1).write.mode("append").text(join_path(path, "saves"))
+        own = {"vocabulary": self.vocabulary.to_frame(spark), "forest": spark.createDataFrame(self.nodes, NODE_SCHEMA)}
+        save_version(spark, path, {**(tables or {}), **own}, meta)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestModel:
@@ -547,6 +538,21 @@ class ForestModel:
         return cls(vocab, nodes, meta["num_trees"], meta["max_depth"], meta["seed"], meta["bootstrap"], cols)
 
 
+def save_version(spark: SparkSession, path: str, tables: dict[str, DataFrame], meta: dict) -> None:
+    """Save a model's tables and metadata as the latest version under ``path``.
+
+    Every save writes a folder of its own. The list of saves gets its name
+    last, so a save that stops halfway leaves the earlier model as it was.
+    """
+    version = uuid.uuid4().hex
+    home = join_path(path, version)
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(join_path(home, name))
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(join_path(home, "metadata"))
+    turn = max((t for t, _ in _saves(spark, path)), default=0) + 1
+    spark.createDataFrame([(f"{turn} {version}",)], "value string").coalesce(1).write.mode("append").text(join_path(path, "saves"))
+
+
 def _saves(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Turn and folder name of every finished save under ``path``."""
     if not path_exists(spark, join_path(path, "saves")):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, DEFAULT_SEED
 from claimrate.operators.forest import ForestModel
+from claimrate.operators.models import load_model
 from claimrate.operators.split import ordered_runs
 from claimrate.operators.tuning import fold_spread
 from claimrate.plans.modelling import holdout_report, unseen_flag
@@ -94,7 +95,7 @@ def model_load(
     if model_path is None:
         model_path = join_path(scratch_root(spark), "saved_models")
         trained_model(spark, data_dir).model.save(spark, join_path(model_path, model_name))
-    model = ForestModel.load(spark, join_path(model_path, model_name))
+    model = load_model(spark, join_path(model_path, model_name))
     test = _test_rows(spark, data_dir).select(COLS.key, *COLS.categoricals)
     return model.transform(test).select(COLS.key, "prediction")
 
@@ -242,7 +243,7 @@ def score_policy_table(
         location = trained_model(spark, data_dir).report["model_location"]
     else:
         location = join_path(model_path, model_name)
-    model = ForestModel.load(spark, location)
+    model = load_model(spark, location)
     output_path = output_path or join_path(scratch_root(spark), "scored", uuid.uuid4().hex)
     write_new_table(score_table(model, policies(spark, data_dir)), output_path)
     return spark.read.parquet(output_path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,18 @@ from claimrate.config import (
     DEFAULT_SEED,
     POLICY_COLUMN_NAMES,
 )
-from claimrate.operators.eligibility import classify_rows
+from claimrate.functions.expressions import claim_frequency
+from claimrate.functions.metrics import r2_frame
+from claimrate.operators.eligibility import classify_rows, eligible_policies
 from claimrate.operators.forest import ForestModel, fit_forest, saved_model
+from claimrate.operators.models import load_model
 from claimrate.operators.split import rank_split
+from claimrate.operators.tariff import TariffModel, fit_tariff
 from claimrate.operators.tuning import cross_validate, param_grid, summarize_candidates
-from claimrate.operators.vocabulary import learn_vocabulary
+from claimrate.operators.vocabulary import Vocabulary, learn_vocabulary
 from claimrate.plans.modelling import holdout_report
 from claimrate.sources import tables
+from claimrate.sources.policy_csv import parse_policy_lines
 from claimrate.sources.policy_table import project_schema
 from claimrate.sources.storage import cut_lineage, file_fingerprint, join_path, path_exists, scratch_root
 
@@ -50,8 +56,8 @@ TUNING_SCHEMA = (
 class TrainingResult:
     """A trained model with its tuning table and report."""
 
-    model: ForestModel
-    tuning: list  # rows of the candidate table
+    model: ForestModel | TariffModel
+    tuning: list  # rows of the candidate table; none for a model without a search
     report: dict
     split: DataFrame | None = None
 
@@ -67,8 +73,13 @@ def train_claim_model(
     num_trees: tuple[int, ...] = DEFAULT_NUM_TREES,
     max_depths: tuple[int, ...] = DEFAULT_MAX_DEPTHS,
     set_aside_path: str | None = None,
+    fit: Callable[[DataFrame, Vocabulary], ForestModel | TariffModel] | None = None,
 ) -> TrainingResult:
-    """Run the whole training job on ``policies`` (the 12 declared columns)."""
+    """Run the whole training job on ``policies`` (the 12 declared columns).
+
+    ``fit`` makes the model from the training rows and their vocabulary. By
+    default that is the forest whose size wins the cross-validated grid search.
+    """
     policies = project_schema(policies)
     classified = cut_lineage(classify_rows(policies))
     counts = classified.agg(
@@ -81,10 +92,14 @@ def train_claim_model(
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
     vocab = learn_vocabulary(train)
-    scores = cross_validate(train, vocab, param_grid(num_trees, max_depths), seed)
-    tuning = [r.asDict() for r in summarize_candidates(scores).orderBy("candidate").collect()]
-    best = next(r for r in tuning if r["is_best"])
-    model = fit_forest(train, vocab, best["num_trees"], best["max_depth"], seed)
+    if fit is None:
+        scores = cross_validate(train, vocab, param_grid(num_trees, max_depths), seed)
+        tuning = [r.asDict() for r in summarize_candidates(scores).orderBy("candidate").collect()]
+        best = next(r for r in tuning if r["is_best"])
+        model = fit_forest(train, vocab, best["num_trees"], best["max_depth"], seed)
+    else:
+        tuning, best = [], {"num_trees": None, "max_depth": None, "mean_r2": None}
+        model = fit(train, vocab)
     holdout = holdout_report(model, test).collect()[0]
     n_test = int(holdout["n_test"])
     n_train = train.count()
@@ -94,8 +109,8 @@ def train_claim_model(
         "n_train": n_train,
         "n_test": n_test,
         "vector_size": vocab.size,
-        "num_trees": int(best["num_trees"]),
-        "max_depth": int(best["max_depth"]),
+        "num_trees": best["num_trees"],
+        "max_depth": best["max_depth"],
         "mean_cv_r2": best["mean_r2"],
         "holdout_r2": holdout["r2"],
         "model_location": None,
@@ -111,7 +126,7 @@ def save_training(spark: SparkSession, result: TrainingResult, path: str) -> Non
 
 
 def load_training(spark: SparkSession, path: str) -> TrainingResult:
-    model = ForestModel.load(spark, path)
+    model = load_model(spark, path)
     path = saved_model(spark, path)
     tuning = [r.asDict() for r in spark.read.parquet(join_path(path, "tuning")).orderBy("candidate").collect()]
     report = spark.read.parquet(join_path(path, "report")).collect()[0].asDict()
@@ -148,6 +163,69 @@ def build_claim_frequency_model(
     return spark.createDataFrame([result.report], REPORT_SCHEMA)
 
 
+def train_multiplicative_tariff(spark: SparkSession, data_dir: str, model_path: str | None = None, model_name: str = "claim_tariff") -> DataFrame:
+    """Train, evaluate and save a multiplicative tariff in the forest's place; return its factors.
+
+    One row per level: feature, level, exposure, claims, relativity and
+    base_rate. The report, with the weighted R^2 on the held-out policies, is
+    saved beside the model.
+    """
+    result = train_claim_model(spark, tables.policy_records(spark, data_dir), fit=fit_tariff)
+    save_training(spark, result, join_path(model_path or join_path(scratch_root(spark), "models", uuid.uuid4().hex), model_name))
+    return result.model.levels(spark).drop("position")
+
+
+def new_eligible_policies(records: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delivered records that may train, and the others with their reasons.
+
+    The records are checked as one policy table. A record without a policy
+    number (``no_idpol``) or of a policy in ``known`` (``known_idpol``) is set
+    aside too.
+    """
+    classified = classify_rows(records)
+    stored_keys = known.select(COLS.key).distinct().withColumn("_known", F.lit(True))
+    reason = F.coalesce(
+        "reason", F.when(F.col(COLS.key).isNull(), F.lit("no_idpol")).when(F.col("_known"), F.lit("known_idpol"))
+    )
+    checked = cut_lineage(classified.join(stored_keys, COLS.key, "left").select(*POLICY_COLUMN_NAMES, reason.alias("reason")))
+    return checked.where("reason is null").drop("reason"), checked.where("reason is not null")
+
+
+RETRAINING_SCHEMA = (
+    "model string, n_train bigint, vector_size int, n_test bigint, observed_claims bigint, expected_claims double, r2 double"
+)
+
+
+def retrain_with_new_deliveries(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, model_name: str = "claim_frequency_retrained", seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Retrain the model with the delivered policies added, and compare it with the saved one.
+
+    The new model has the saved one's size and a vocabulary of its own. Both
+    score the held-out policies, which neither has learned from. It is saved
+    under a name of its own, with the delivered records that were set aside and
+    their reasons; the saved model stays as it is.
+    """
+    saved = trained_model(spark, data_dir, seed)
+    stored = project_schema(tables.policy_records(spark, data_dir))
+    records = project_schema(parse_policy_lines(tables.policy_csv_lines(spark, data_dir)))
+    added, set_aside = new_eligible_policies(records, stored)
+    split = saved.split if saved.split is not None else cut_lineage(rank_split(eligible_policies(stored)))
+    train = cut_lineage(split.where(~F.col("is_test")).select(*POLICY_COLUMN_NAMES).unionByName(added))
+    vocab = learn_vocabulary(train)
+    retrained = fit_forest(train, vocab, saved.model.num_trees, saved.model.max_depth, seed)
+    location = join_path(model_path or join_path(scratch_root(spark), "models", uuid.uuid4().hex), model_name)
+    retrained.save(spark, location, {"set_aside": set_aside})
+    rows = []
+    for name, model, n_train in (("saved", saved.model, saved.report["n_train"]), ("retrained", retrained, train.count())):
+        scored = cut_lineage(model.transform(split.where("is_test")))
+        claims, exposure = F.col(COLS.claims), F.col(COLS.exposure)
+        total = scored.agg(F.sum(claims), F.sum(F.col("prediction") * exposure)).collect()[0]
+        r2 = r2_frame(scored, claim_frequency(COLS.claims, COLS.exposure), "prediction", COLS.exposure).collect()[0]
+        rows.append((name, int(n_train), model.vocabulary.size, r2["n"], total[0], total[1], r2["r2"]))
+    return spark.createDataFrame(rows, RETRAINING_SCHEMA)
+
+
 # Results hold tables of the session that made them, so each application keeps its own.
 _MEMO: dict[tuple[str, str], TrainingResult] = {}
 
