@@ -446,15 +446,24 @@ class ForestModel:
     # ---- scoring
     def transform(self, df: DataFrame, strict: bool = False, prediction_col: str = "prediction") -> DataFrame:
         """``df`` with ``prediction_col``: the mean of the trees, an annual rate."""
-        spark = df.sparkSession
         vocab = self.vocabulary
         pcols = cell_columns(len(vocab.features))
         enc = encode_cells(df, vocab, strict=strict)
-        cells = enc.select(*pcols).distinct()
+        preds = self.predict_cells(enc.select(*pcols).distinct(), prediction_col)
+        bound = 1
+        for s in vocab.sizes:
+            bound *= s + 1
+        if bound <= MAX_BROADCAST_CELLS:
+            preds = F.broadcast(preds)
+        return enc.join(preds, pcols, "left").drop(*pcols)
+
+    def predict_cells(self, cells: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+        """Cells, given by one position column per input (-1: a level the vocabulary lacks), with their predictions."""
+        pcols = cell_columns(len(self.vocabulary.features))
         if len(self.nodes) > MAX_FOREST_NODES:
             raise ValueError(f"forest of {len(self.nodes)} nodes exceeds the scoring limit {MAX_FOREST_NODES}")
         ship_package_code()
-        bc = spark.sparkContext.broadcast(self.forest_arrays())
+        bc = cells.sparkSession.sparkContext.broadcast(self.forest_arrays())
         max_depth = self.max_depth
 
         def predict(batches):
@@ -469,13 +478,7 @@ class ForestModel:
         schema = T.StructType(
             [T.StructField(c, T.IntegerType()) for c in pcols] + [T.StructField(prediction_col, T.DoubleType())]
         )
-        preds = cells.mapInPandas(predict, schema)
-        bound = 1
-        for s in vocab.sizes:
-            bound *= s + 1
-        if bound <= MAX_BROADCAST_CELLS:
-            preds = F.broadcast(preds)
-        return enc.join(preds, pcols, "left").drop(*pcols)
+        return cells.select(*pcols).mapInPandas(predict, schema)
 
     def leaves(self, df: DataFrame, tree: int = 0, strict: bool = False, leaf_col: str = "leaf") -> DataFrame:
         """``df`` with the path of the leaf each row reaches in one tree ('L' = indicator 0)."""

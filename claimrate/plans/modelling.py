@@ -7,6 +7,9 @@ folder of stored tables; model parameters have the library defaults.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from claimrate.config import (
     DEFAULT_SEED,
 )
 from claimrate.functions.expressions import claim_frequency
-from claimrate.functions.metrics import r2_frame
+from claimrate.functions.metrics import r2_frame, r2_from_sums
 from claimrate.operators.forest import ForestModel, fit_forest
+from claimrate.operators.split import rank_split
 from claimrate.operators.tuning import cross_validate, param_grid, summarize_candidates
 from claimrate.operators.vocabulary import UNSEEN, Vocabulary, learn_vocabulary
 from claimrate.plans.portfolio import split_policies
@@ -265,14 +269,11 @@ def indicator_vector(vocab: Vocabulary, extra: tuple[str, ...] = ()) -> F.Column
     return array_to_vector(F.array(*parts))
 
 
-def numeric_passthrough_forest(
-    spark: SparkSession,
-    data_dir: str,
-    num_trees: int = 20,
-    max_depth: int = 5,
-    seed: int = DEFAULT_SEED,
-    partitions: int = 8,
-) -> DataFrame:
+# Training rows in one partition of MLlib's forest.
+ROWS_PER_PARTITION = 200_000
+
+
+class NumericForest:
     """The forest with the five numeric columns appended to the indicators, fitted with MLlib.
 
     Numeric inputs break the cell structure, so this variant uses MLlib's
@@ -282,36 +283,96 @@ def numeric_passthrough_forest(
     rows give the same forest however the input arrived. Rows with a NULL in
     a numeric input are skipped and counted, never imputed.
     """
-    from pyspark.ml.regression import RandomForestRegressor
 
-    ts = TrainingSet(spark, data_dir)
-    vocab = ts.vocabulary
-    numerics = tuple(COLS.numerics)
-    has_null = F.lit(False)
-    for c in numerics:
-        has_null = has_null | F.col(c).isNull()
-
-    def prepared(df: DataFrame) -> DataFrame:
-        return ts.labelled(df).withColumn("features", indicator_vector(vocab, numerics))
-
-    train = prepared(ts.train.where(~has_null)).repartition(partitions, COLS.key).sortWithinPartitions(COLS.key)
-    test = prepared(ts.test.where(~has_null))
-    skipped = ts.split.where(has_null).count()
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol=COLS.label,
-        weightCol=COLS.exposure,
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        seed=seed,
-        featureSubsetStrategy="all",
-    ).fit(train)
-    r2 = r2_frame(forest.transform(test), COLS.label, "prediction", COLS.exposure)
-    n_train = train.count()
+    def __init__(self, spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int):
+        from pyspark.ml.regression import RandomForestRegressor
+
+        ts = TrainingSet(spark, data_dir)
+        self.vocabulary = ts.vocabulary
+        has_null = F.lit(False)
+        for c in COLS.numerics:
+            has_null = has_null | F.col(c).isNull()
+        self.skipped = ts.split.where(has_null).count()
+        self.test = ts.labelled(ts.test.where(~has_null))
+        train = ts.labelled(ts.train.where(~has_null))
+        self.n_train = train.count()
+        partitions = max(8, math.ceil(self.n_train / ROWS_PER_PARTITION))
+        self.forest = RandomForestRegressor(
+            featuresCol="features",
+            labelCol=COLS.label,
+            weightCol=COLS.exposure,
+            numTrees=num_trees,
+            maxDepth=max_depth,
+            seed=seed,
+            featureSubsetStrategy="all",
+        ).fit(self.with_features(train).repartition(partitions, COLS.key).sortWithinPartitions(COLS.key))
+
+    def with_features(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("features", indicator_vector(self.vocabulary, tuple(COLS.numerics)))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return self.forest.transform(self.with_features(df))
+
+
+def numeric_passthrough_forest(
+    spark: SparkSession, data_dir: str, num_trees: int = 20, max_depth: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit and evaluate the forest with the five numeric columns as further inputs (:class:`NumericForest`)."""
+    model = NumericForest(spark, data_dir, num_trees, max_depth, seed)
+    r2 = r2_frame(model.score(model.test), COLS.label, "prediction", COLS.exposure)
     return r2.select(
-        F.lit(vocab.size + len(numerics)).cast("int").alias("vector_size"),
-        F.lit(n_train).cast("bigint").alias("n_train_used"),
+        F.lit(model.vocabulary.size + len(COLS.numerics)).cast("int").alias("vector_size"),
+        F.lit(model.n_train).cast("bigint").alias("n_train_used"),
         F.col("n").cast("bigint").alias("n_test_scored"),
-        F.lit(skipped).cast("bigint").alias("n_skipped"),
+        F.lit(model.skipped).cast("bigint").alias("n_skipped"),
         "r2",
     )
+
+
+def with_donors(rows: DataFrame, columns: tuple[str, ...], seed: int) -> DataFrame:
+    """Every row with the ``columns`` of another one, named ``_donor_`` and so on; each row gives once.
+
+    Rows follow one another in an order drawn by a hash of seed and key, and
+    each takes from the next: a random exchange that depends on neither
+    partitions nor row order, and brings no more than one join.
+    """
+    placed = cut_lineage(rank_split(rows, salt=f"exchange:{seed}:").drop("is_test", "fold"))
+    n = placed.count()
+    donors = placed.select((F.col("split_rank") % n + 1).alias("split_rank"), *[F.col(c).alias(f"_donor_{c}") for c in columns])
+    return placed.join(donors, "split_rank").drop("split_rank")
+
+
+def input_importance(scored_by: Callable[[DataFrame], DataFrame], test: DataFrame, inputs: tuple[str, ...], seed: int) -> DataFrame:
+    """What the weighted R^2 on ``test`` loses when one input's values are exchanged among the rows.
+
+    ``scored_by`` adds predictions to rows. One row per input: feature, r2,
+    r2_shuffled and importance (their difference). All versions of a row are
+    scored in one pass, and their errors added up in the same order, so an input
+    that the model never uses has importance 0 exactly.
+    """
+    version = F.explode(F.sequence(F.lit(0), F.lit(len(inputs)))).alias("_version")
+    keep = test.select(COLS.key, COLS.label, COLS.exposure, *inputs)
+    versions = with_donors(keep, inputs, seed).select("*", version)
+    for i, name in enumerate(inputs, 1):
+        versions = versions.withColumn(name, F.when(F.col("_version") == i, F.col(f"_donor_{name}")).otherwise(F.col(name)))
+    y, w = F.col(COLS.label), F.col(COLS.exposure)
+    ybar = keep.agg((F.sum(w * y) / F.sum(w)).alias("m")).scalar()
+    error = w * (y - F.col("prediction")) * (y - F.col("prediction"))
+    whole = F.col("_version") == 0
+    sums = scored_by(versions).agg(
+        *[F.sum(F.when(F.col("_version") == i, error).otherwise(0.0)).alias(f"sse{i}") for i in range(len(inputs) + 1)],
+        *[F.max(F.when(F.col("_version") == i, F.abs(y - F.col("prediction")))).alias(f"worst{i}") for i in range(len(inputs) + 1)],
+        F.sum(F.when(whole, w * (y - ybar) * (y - ybar)).otherwise(0.0)).alias("sst"),
+        F.count_if(whole).alias("n"), F.min(y).alias("y_min"), F.max(y).alias("y_max"),
+    )
+    scores = [r2_from_sums("n", f"sse{i}", "sst", "y_min", "y_max", f"worst{i}") for i in range(len(inputs) + 1)]
+    rows = F.array(*[F.struct(F.lit(name).alias("feature"), scores[0].alias("r2"), scores[i].alias("r2_shuffled")) for i, name in enumerate(inputs, 1)])
+    return sums.select(F.inline(rows)).withColumn("importance", F.col("r2") - F.col("r2_shuffled"))
+
+
+def forest_input_importance(
+    spark: SparkSession, data_dir: str, num_trees: int = 20, max_depth: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How much each of the nine policy inputs adds to the holdout score of the forest with numeric inputs."""
+    model = NumericForest(spark, data_dir, num_trees, max_depth, seed)
+    return input_importance(model.score, model.test, (*COLS.categoricals, *COLS.numerics), seed)

@@ -8,23 +8,25 @@ give an all-zero block.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, DEFAULT_SEED
-from claimrate.operators.forest import ForestModel
+from claimrate.operators.forest import ForestModel, cell_columns, encode_cells
 from claimrate.operators.models import load_model
 from claimrate.operators.split import ordered_runs
 from claimrate.operators.tuning import fold_spread
+from claimrate.operators.vocabulary import UNSEEN
 from claimrate.plans.modelling import holdout_report, unseen_flag
-from claimrate.plans.portfolio import eligible, policies
+from claimrate.plans.portfolio import eligible, policies, split_policies
 from claimrate.plans.training import DEFAULT_MODEL_NAME, TUNING_SCHEMA, trained_model
 from claimrate.sources import tables
 from claimrate.sources.policy_table import write_new_table
 from claimrate.sources.requests import request_frame
-from claimrate.sources.storage import join_path, scratch_root
+from claimrate.sources.storage import cut_lineage, join_path, scratch_root
 
 COLS = DEFAULT_COLUMNS
 
@@ -33,13 +35,17 @@ MONITOR_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
-def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     result = trained_model(spark, data_dir)
-    if result.split is not None:
-        return result.split.where(F.col("is_test"))
-    from claimrate.plans.portfolio import split_policies
+    return split_policies(spark, data_dir) if result.split is None else result.split
+
+
+def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir).where(F.col("is_test"))
+
 
-    return split_policies(spark, data_dir).where(F.col("is_test"))
+def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir).where(~F.col("is_test"))
 
 
 def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,3 +253,77 @@ def score_policy_table(
     output_path = output_path or join_path(scratch_root(spark), "scored", uuid.uuid4().hex)
     write_new_table(score_table(model, policies(spark, data_dir)), output_path)
     return spark.read.parquet(output_path)
+
+
+def rate_table(model: ForestModel, train: DataFrame) -> DataFrame:
+    """The model's annual rate for every combination of levels, with one entry 'other' per input.
+
+    Columns: the inputs' levels (NULL for the NULL level and for 'other'), their
+    positions in the vocabulary (NULL for 'other' alone), n_train (training rows
+    with exactly these levels) and prediction. A combination is a number whose
+    digits are its entries, so the table is made in parallel.
+    """
+    vocab, pcols = model.vocabulary, cell_columns(len(model.vocabulary.features))
+    entries, digits, step = math.prod(size + 1 for size in vocab.sizes), [], 1
+    for offset, size, name in zip(vocab.offsets, vocab.sizes, pcols):
+        digit = F.floor(F.col("id") / step) % (size + 1)
+        digits.append(F.when(digit < size, digit + offset).otherwise(UNSEEN).cast("int").alias(name))
+        step *= size + 1
+    rates = model.predict_cells(train.sparkSession.range(entries).select(*digits))
+    seen = encode_cells(train, vocab, strict=True).groupBy(*pcols).agg(F.count(F.lit(1)).alias("n_train"))
+    levels = [
+        F.get(F.array(*[F.lit(level).cast("string") for level in known]), F.col(name) - offset).alias(feature)
+        for feature, known, offset, name in zip(vocab.features, vocab.levels, vocab.offsets, pcols)
+    ]
+    positions = [F.when(F.col(name) != UNSEEN, F.col(name)).alias(f"{feature}_position") for feature, name in zip(vocab.features, pcols)]
+    n_train = F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train")
+    return rates.join(seen, pcols, "left").select(*levels, *positions, n_train, "prediction")
+
+
+def publish_rate_table(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, model_name: str = DEFAULT_MODEL_NAME, output_path: str | None = None
+) -> DataFrame:
+    """Write the saved forest as a new table of annual rates, for systems that look up four values.
+
+    A missing model is a ``FileNotFoundError``. Without a model folder, the
+    model trained on ``data_dir`` is used.
+    """
+    location = join_path(model_path, model_name) if model_path else trained_model(spark, data_dir).report["model_location"]
+    model = ForestModel.load(spark, location)
+    output_path = output_path or join_path(scratch_root(spark), "rates", uuid.uuid4().hex)
+    write_new_table(rate_table(model, _train_rows(spark, data_dir)), output_path)
+    return spark.read.parquet(output_path)
+
+
+def level_effects(model: ForestModel, train: DataFrame) -> DataFrame:
+    """What each level does to the predicted rate when all other inputs stay as they are.
+
+    One row per level: feature, level, exposure and observed_rate of the
+    training rows that have it, predicted_rate (their mean prediction) and
+    level_rate (the mean prediction of all training rows, were they to have it).
+    Means are weighted by exposure. Rows that differ in nothing else are scored
+    once.
+    """
+    vocab, pcols = model.vocabulary, cell_columns(len(model.vocabulary.features))
+    sums = [F.sum(COLS.exposure).alias("w"), F.sum(COLS.claims).alias("s")]
+    cells = cut_lineage(encode_cells(train, vocab, strict=True).groupBy(*pcols).agg(*sums))
+    moved = cells.select("*", F.lit(-1).alias("_block"))
+    for b, (name, offset, size) in enumerate(zip(pcols, vocab.offsets, vocab.sizes)):
+        rest = cells.groupBy(*[c for c in pcols if c != name]).agg(F.sum("w").alias("w"), F.sum("s").alias("s"))
+        every = F.explode(F.sequence(F.lit(offset), F.lit(offset + size - 1))).alias(name)
+        moved = moved.unionByName(rest.select("*", every, F.lit(b).alias("_block")))
+    moved = cut_lineage(moved)
+    scored = cut_lineage(moved.join(model.predict_cells(moved.select(*pcols).distinct()), pcols))
+    mean = (F.sum(F.col("w") * F.col("prediction")) / F.sum("w")).alias
+    real = scored.where("_block = -1").select(F.explode(F.array(*pcols)).alias("position"), "w", "s", "prediction")
+    real = real.groupBy("position").agg(F.sum("w").alias("exposure"), (F.sum("s") / F.sum("w")).alias("observed_rate"), mean("predicted_rate"))
+    changed = scored.where("_block >= 0").select(F.get(F.array(*pcols), F.col("_block")).alias("position"), "w", "prediction")
+    changed = changed.groupBy("position").agg(mean("level_rate"))
+    return vocab.to_frame(train.sparkSession).join(real, "position").join(changed, "position").select(
+        "feature", "level", "exposure", "observed_rate", "predicted_rate", "level_rate"
+    )
+
+
+def forest_level_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of every level in the trained forest, apart from the mix of policies that have it."""
+    return level_effects(trained_model(spark, data_dir).model, _train_rows(spark, data_dir))
