@@ -18,10 +18,12 @@ How it runs on Spark:
    cell sums, never rows times trees.
 2. Growth. Trees are grouped into blocks; each block's cell sums (bounded by
    trees per block x cells, not by rows) are grown level by level with
-   vectorised NumPy inside ``applyInPandas``.
-3. Scoring. Distinct cells of the input are routed through the forest (a
-   broadcast whose size is bounded by trees x 2^(depth+1) nodes) and the
-   predictions are joined back to the rows. The cell table is broadcast only
+   vectorised NumPy inside ``applyInPandas``. Where a tree has too many cells
+   or positions for one task, :mod:`claimrate.operators.growth` grows it over
+   the cluster.
+3. Scoring. Distinct cells of the input are routed through the forest, one
+   block of trees of bounded size at a time, and the predictions are joined
+   back to the rows. The cell table is broadcast only
    when the vocabulary bounds its size.
 
 Because resamples depend on ``(seed, t, key)`` only, the first ``k`` trees of
@@ -36,7 +38,7 @@ import json
 import uuid
 import math
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -45,20 +47,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrate.config import DEFAULT_COLUMNS, PolicyColumns
-from claimrate.operators.vocabulary import Vocabulary
-from claimrate.sources.storage import join_path, path_exists
+from claimrate.operators.growth import grow_by_level
+from claimrate.operators.levels import join_positions
+from claimrate.operators.vocabulary import PLAN_LEVELS, UNSEEN, Vocabulary
+from claimrate.sources.storage import cut_lineage, join_path, path_exists
 from claimrate.workers import ship_package_code
 
 # Two split scores closer than this (relative) are a tie, won by the lower position.
 TIE_RTOL = 1e-12
 # Deepest tree supported (heap node ids must fit in 64 bits).
 MAX_TREE_DEPTH = 30
-# Largest forest, in nodes, that is collected and broadcast for scoring.
-MAX_FOREST_NODES = 20_000_000
+# Most nodes that a scoring task holds at a time; larger forests are scored in blocks of trees.
+NODES_PER_BLOCK = 5_000_000
 # Largest cell table (product of block sizes + 1) joined by broadcast.
 MAX_BROADCAST_CELLS = 2_000_000
 # Trees per growth task.
 TREES_PER_BLOCK = 10
+# Most cells of a tree, and most positions, for which one task grows the tree.
+MAX_TASK_CELLS = 1_000_000
+MAX_TASK_POSITIONS = 2_000
 
 NODE_SCHEMA = T.StructType(
     [
@@ -224,8 +231,23 @@ def _cells_of(pdf: pd.DataFrame, pcols: list[str], n_pos: int):
 
 
 def encode_cells(df: DataFrame, vocab: Vocabulary, strict: bool) -> DataFrame:
-    """``df`` with one position column per categorical block."""
-    return df.select("*", *vocab.position_columns(strict=strict))
+    """``df`` with one position column per categorical block.
+
+    Long vocabularies are joined to the rows instead of written into the plan.
+    """
+    if vocab.size <= PLAN_LEVELS:
+        return df.select("*", *vocab.position_columns(strict=strict))
+    for name, feature, levels, offset in zip(cell_columns(len(vocab.features)), vocab.features, vocab.levels, vocab.offsets):
+        block = pd.DataFrame({"level": pd.Series(levels, dtype=object), "position": np.arange(offset, offset + len(levels))})
+        df = join_positions(df, feature, df.sparkSession.createDataFrame(block, "level string, position long"), name, strict)
+    return df
+
+
+def with_unseen_flag(df: DataFrame, vocab: Vocabulary, name: str) -> DataFrame:
+    """``df`` with ``name``: true where the vocabulary lacks the level of any categorical input."""
+    pcols = cell_columns(len(vocab.features))
+    flag = F.least(F.lit(0), *pcols) == UNSEEN
+    return encode_cells(df, vocab, strict=False).withColumn(name, flag).drop(*pcols)
 
 
 def require_trainable(rows: DataFrame, cols: PolicyColumns = DEFAULT_COLUMNS) -> None:
@@ -371,8 +393,6 @@ def bootstrap_sums(
 
 def grow_forest(sums: DataFrame, pcols: list[str], n_pos: int, max_depth: int, per_block: int = TREES_PER_BLOCK) -> DataFrame:
     """Grow every tree of ``sums`` (tree, cell, S, W, N) to ``max_depth``; one row per node."""
-    if not 0 <= max_depth <= MAX_TREE_DEPTH:
-        raise ValueError(f"max_depth must be between 0 and {MAX_TREE_DEPTH}")
 
     def grow_block(pdf: pd.DataFrame) -> pd.DataFrame:
         frames = []
@@ -394,6 +414,18 @@ def grow_forest(sums: DataFrame, pcols: list[str], n_pos: int, max_depth: int, p
     return blocked.groupBy("_block").applyInPandas(grow_block, NODE_SCHEMA)
 
 
+def grow_trees(sums: DataFrame, vocab: Vocabulary, max_depth: int) -> DataFrame:
+    """Grow the trees of ``sums``: each in one task where its cells fit there, else over the cluster."""
+    if not 0 <= max_depth <= MAX_TREE_DEPTH:
+        raise ValueError(f"max_depth must be between 0 and {MAX_TREE_DEPTH}")
+    pcols = cell_columns(len(vocab.features))
+    fits = vocab.size <= MAX_TASK_POSITIONS
+    if fits and math.prod(vocab.sizes) > MAX_TASK_CELLS:
+        sums = cut_lineage(sums)
+        fits = sums.groupBy("tree").count().where(F.col("count") > MAX_TASK_CELLS).isEmpty()
+    return grow_forest(sums, pcols, vocab.size, max_depth) if fits else grow_by_level(sums, pcols, max_depth, TIE_RTOL)
+
+
 # --------------------------------------------------------------------------
 # The fitted unit: vocabulary + forest
 # --------------------------------------------------------------------------
@@ -460,25 +492,40 @@ class ForestModel:
     def predict_cells(self, cells: DataFrame, prediction_col: str = "prediction") -> DataFrame:
         """Cells, given by one position column per input (-1: a level the vocabulary lacks), with their predictions."""
         pcols = cell_columns(len(self.vocabulary.features))
-        if len(self.nodes) > MAX_FOREST_NODES:
-            raise ValueError(f"forest of {len(self.nodes)} nodes exceeds the scoring limit {MAX_FOREST_NODES}")
         ship_package_code()
-        bc = cells.sparkSession.sparkContext.broadcast(self.forest_arrays())
-        max_depth = self.max_depth
+        names = [T.StructField(c, T.IntegerType()) for c in pcols]
+        schema = T.StructType([*names, T.StructField(prediction_col, T.DoubleType())])
+        blocks = self.tree_blocks()
+        if len(blocks) == 1:
+            return cells.select(*pcols).mapInPandas(self._scorer(cells.sparkSession, blocks[0], pcols, prediction_col), schema)
+        # each task holds one block of trees, and what the blocks add to a cell's prediction is summed
+        parts = [cells.select(*pcols).mapInPandas(self._scorer(cells.sparkSession, block, pcols, prediction_col), schema) for block in blocks]
+        return reduce(DataFrame.unionAll, parts).groupBy(*pcols).agg(F.sum(prediction_col).alias(prediction_col))
+
+    def tree_blocks(self) -> list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """The trees in order, in blocks of at most ``NODES_PER_BLOCK`` nodes or a single tree."""
+        blocks, room = [[]], NODES_PER_BLOCK
+        for tree in self.forest_arrays():
+            if blocks[-1] and len(tree[0]) > room:
+                blocks.append([])
+                room = NODES_PER_BLOCK
+            blocks[-1].append(tree)
+            room -= len(tree[0])
+        return blocks
+
+    def _scorer(self, spark: SparkSession, trees: list, pcols: list[str], prediction_col: str):
+        """A function over batches of cells that adds the share of ``trees`` in the forest's mean."""
+        bc, max_depth, n_trees = spark.sparkContext.broadcast(trees), self.max_depth, max(len(self.forest_arrays()), 1)
 
         def predict(batches):
-            arrays = bc.value
             for pdf in batches:
                 pos = pdf[pcols].to_numpy(dtype=np.int64)
                 acc = np.zeros(len(pdf))
-                for ids, split, pred in arrays:
+                for ids, split, pred in bc.value:
                     acc += route(ids, split, pred, pos, [max_depth])[:, 0]
-                yield pdf.assign(**{prediction_col: acc / max(len(arrays), 1)})
+                yield pdf.assign(**{prediction_col: acc / n_trees})
 
-        schema = T.StructType(
-            [T.StructField(c, T.IntegerType()) for c in pcols] + [T.StructField(prediction_col, T.DoubleType())]
-        )
-        return cells.select(*pcols).mapInPandas(predict, schema)
+        return predict
 
     def leaves(self, df: DataFrame, tree: int = 0, strict: bool = False, leaf_col: str = "leaf") -> DataFrame:
         """``df`` with the path of the leaf each row reaches in one tree ('L' = indicator 0)."""
@@ -590,13 +637,7 @@ def fit_forest(
     pcols = cell_columns(len(vocab.features))
     enc = encode_cells(train.select(cols.key, cols.claims, cols.exposure, *vocab.features), vocab, strict=True)
     sums = bootstrap_sums(enc, pcols, num_trees, seed, bootstrap, cols=cols)
-    grown = grow_forest(sums, pcols, vocab.size, max_depth).persist()
-    n_nodes = grown.count()
-    if n_nodes > MAX_FOREST_NODES:
-        grown.unpersist()
-        raise ValueError(f"forest of {n_nodes} nodes exceeds the limit of {MAX_FOREST_NODES}")
-    nodes = grown.toPandas()
-    grown.unpersist()
+    nodes = grow_trees(sums, vocab, max_depth).toPandas()
     if nodes.empty and train.isEmpty():
         raise TrainingDataError("no training rows to grow the forest on")
     # With very few rows a resample can come out empty; such trees are drawn again.
@@ -604,6 +645,6 @@ def fit_forest(
     while missing := sorted(set(range(num_trees)) - set(nodes["tree"].tolist())):
         turn += 1
         again = bootstrap_sums(enc, pcols, num_trees, seed + 1_000_003 * turn, bootstrap, cols=cols).where(F.col("tree").isin(missing))
-        nodes = pd.concat([nodes, grow_forest(again, pcols, vocab.size, max_depth).toPandas()], ignore_index=True)
+        nodes = pd.concat([nodes, grow_trees(again, vocab, max_depth).toPandas()], ignore_index=True)
     nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
     return ForestModel(vocab, nodes, num_trees, max_depth, seed, bootstrap, cols)

@@ -105,12 +105,12 @@ def rank_split(
     return ranked.withColumn("is_test", is_test).withColumn("fold", fold)
 
 
-def ordered_runs(df: DataFrame, order: tuple[str, ...], runs: int, run_col: str) -> DataFrame:
-    """``df`` with ``run_col``: its rows in ascending ``order``, cut into consecutive runs numbered from 1.
+def ranked(df: DataFrame, order: tuple[str, ...], rank_col: str) -> tuple[DataFrame, Column]:
+    """``df`` with ``rank_col``, each row's place in ascending ``order`` from 1, and the number of rows.
 
-    Run sizes differ by at most one, the first ones being larger. ``order`` must
-    tell all rows apart. Rows are sorted by ranges over the cluster, and each
-    range's size gives the next one's offset, so no task sees all rows.
+    ``order`` must tell all rows apart. Rows are sorted by ranges over the
+    cluster, and each range's size gives the next one's offset, so no task sees
+    all rows.
     """
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(df.repartitionByRange(width, *order).withColumn("_range", F.spark_partition_id()))
@@ -119,5 +119,14 @@ def ordered_runs(df: DataFrame, order: tuple[str, ...], runs: int, run_col: str)
     offsets = counts.select("_range", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     n = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n")).scalar()
     rank = F.col("_off") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    ranked = ranged.join(F.broadcast(offsets), "_range").withColumn("_rank", rank)
-    return ranked.select(*df.columns, fold_of(F.col("_rank"), n, runs).alias(run_col))
+    return ranged.join(F.broadcast(offsets), "_range").select(*df.columns, rank.alias(rank_col)), n
+
+
+def ordered_runs(df: DataFrame, order: tuple[str, ...], runs: int, run_col: str) -> DataFrame:
+    """``df`` with ``run_col``: its rows in ascending ``order``, cut into consecutive runs numbered from 1.
+
+    Run sizes differ by at most one, the first ones being larger. ``order`` must
+    tell all rows apart.
+    """
+    placed, n = ranked(df, order, "_rank")
+    return placed.select(*df.columns, fold_of(F.col("_rank"), n, runs).alias(run_col))

@@ -55,9 +55,10 @@ class TariffModel:
         """``df`` with ``prediction_col``, an annual rate; a level the vocabulary lacks counts as 1."""
         factors = F.lit([float(x) for x in self.relativity])
         rate = F.lit(self.base_rate)
-        for position in self.vocabulary.position_columns(strict=False):
-            rate = rate * F.coalesce(F.get(factors, position), F.lit(1.0))
-        return df.withColumn(prediction_col, rate)
+        pcols = cell_columns(len(self.vocabulary.features))
+        for position in pcols:
+            rate = rate * F.coalesce(F.get(factors, F.col(position)), F.lit(1.0))
+        return encode_cells(df, self.vocabulary, strict=False).withColumn(prediction_col, rate).drop(*pcols)
 
     def save(self, spark: SparkSession, path: str, tables: dict[str, DataFrame] | None = None) -> None:
         """Save the tariff under ``path``, where it takes the place of a model saved before."""

@@ -6,9 +6,11 @@ training row is NULL there. Positions number all levels from 0 across the
 blocks, so a row's one-hot vector has exactly one 1 per block, at the
 position of its level.
 
-Encoding is a map lookup inside the JVM (no join, no shuffle). A level the
-vocabulary lacks is either an error (strict) or no position at all, which is
-an all-zero block (lenient).
+A model carries its vocabulary, so this one is small enough for the driver, and
+short ones are looked up in a map inside the plan (no join, no shuffle). Jobs
+that only encode use the stored table of :mod:`claimrate.operators.levels`. A
+level the vocabulary lacks is either an error (strict) or no position at all,
+which is an all-zero block (lenient).
 """
 
 from __future__ import annotations
@@ -20,14 +22,18 @@ from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, PolicyColumns
 
-# A vocabulary is collected to the driver and compiled into the plan; beyond
-# this many levels a one-hot design is the wrong tool and the job says so.
-MAX_LEVELS = 100_000
+# Longest vocabulary written into the plan as a map; longer ones are joined.
+PLAN_LEVELS = 2_000
 
 # Position given to a level the vocabulary lacks when encoding leniently.
 UNSEEN = -1
 
 
+def not_in_vocabulary(feature: str, value: Column) -> Column:
+    """Raises, naming the level, when computed."""
+    return F.raise_error(F.concat(F.lit(f"level not in the vocabulary of {feature}: "), F.coalesce(value, F.lit("NULL"))))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Sorted levels per feature; ``None`` stands for the NULL level."""
@@ -104,15 +110,7 @@ class Vocabulary:
             if lv is not None:
                 pairs += [F.lit(lv), F.lit(off + i)]
         lookup = F.try_element_at(F.create_map(*pairs), value) if known else F.lit(None).cast("int")
-        if strict:
-            missing = F.raise_error(
-                F.concat(
-                    F.lit(f"level not in the vocabulary of {feature}: "),
-                    F.coalesce(value, F.lit("NULL")),
-                )
-            )
-        else:
-            missing = F.lit(UNSEEN)
+        missing = not_in_vocabulary(feature, value) if strict else F.lit(UNSEEN)
         null_branch = F.lit(null_pos) if null_pos is not None else missing
         return (
             F.when(value.isNull(), null_branch)
@@ -129,14 +127,11 @@ def learn_vocabulary(train: DataFrame, cols: PolicyColumns = DEFAULT_COLUMNS) ->
     """Learn the vocabulary from the training rows.
 
     One distinct over (feature, level) pairs, combined map-side; only the
-    distinct levels reach the driver, and their number is checked.
+    distinct levels reach the driver.
     """
     features = tuple(cols.categoricals)
     stack = ", ".join(f"'{f}', cast(`{f}` as string)" for f in features)
     pairs = train.selectExpr(f"stack({len(features)}, {stack}) as (feature, level)").distinct()
-    n = pairs.count()
-    if n > MAX_LEVELS:
-        raise ValueError(f"{n} categorical levels exceed the one-hot limit of {MAX_LEVELS}")
     found: dict[str, set] = {f: set() for f in features}
     for r in pairs.collect():
         found[r.feature].add(r.level)

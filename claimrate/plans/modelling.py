@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from claimrate.config import (
 )
 from claimrate.functions.expressions import claim_frequency
 from claimrate.functions.metrics import r2_frame, r2_from_sums
-from claimrate.operators.forest import ForestModel, fit_forest
+from claimrate.operators.forest import ForestModel, cell_columns, fit_forest, with_unseen_flag
+from claimrate.operators.levels import LevelTable, learn_levels
 from claimrate.operators.split import rank_split
 from claimrate.operators.tuning import cross_validate, param_grid, summarize_candidates
 from claimrate.operators.vocabulary import UNSEEN, Vocabulary, learn_vocabulary
@@ -49,30 +51,32 @@ class TrainingSet:
             self._vocab = learn_vocabulary(self.train)
         return self._vocab
 
+    @cached_property
+    def levels(self) -> LevelTable:
+        """The vocabulary as a stored table, for jobs that fit no model."""
+        return learn_levels(self.train)
+
     def labelled(self, df: DataFrame) -> DataFrame:
         return df.withColumn(COLS.label, claim_frequency(COLS.claims, COLS.exposure))
 
 
-def _long_positions(df: DataFrame, vocab: Vocabulary, id_col: str, strict: bool, unseen_as_null: bool) -> DataFrame:
-    pcols = vocab.position_columns(strict=strict)
-    enc = df.select(id_col, *pcols)
-    feats = vocab.features
-    stack = ", ".join(f"'{f}', _p{b}" for b, f in enumerate(feats))
-    long = enc.selectExpr(id_col, f"stack({len(feats)}, {stack}) as (feature, position)")
-    if unseen_as_null:
-        long = long.withColumn("position", F.when(F.col("position") != UNSEEN, F.col("position")))
-    return long.select(id_col, "feature", F.col("position").cast("int"))
+def _long_positions(df: DataFrame, levels: LevelTable, id_col: str, strict: bool) -> DataFrame:
+    """One row per row and input: the position of its level, NULL where the levels lack it."""
+    encoded = levels.encode(df.select(id_col, *levels.features), strict)
+    stack = ", ".join(f"'{f}', _p{b}" for b, f in enumerate(levels.features))
+    long = encoded.selectExpr(id_col, f"stack({len(levels.features)}, {stack}) as (feature, position)")
+    return long.withColumn("position", F.when(F.col("position") != UNSEEN, F.col("position")))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted levels of each model input, with their one-hot positions."""
-    return TrainingSet(spark, data_dir).vocabulary.to_frame(spark)
+    return TrainingSet(spark, data_dir).levels.to_frame(spark)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position set to 1 in each block of each training policy's vector."""
     ts = TrainingSet(spark, data_dir)
-    return _long_positions(ts.train, ts.vocabulary, COLS.key, strict=True, unseen_as_null=False)
+    return _long_positions(ts.train, ts.levels, COLS.key, strict=True)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,29 +85,26 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests encoded with the training vocabulary; unknown levels give no position."""
-    vocab = TrainingSet(spark, data_dir).vocabulary
-    return _long_positions(_requests(spark, data_dir), vocab, "request_id", strict=False, unseen_as_null=True)
+    return _long_positions(_requests(spark, data_dir), TrainingSet(spark, data_dir).levels, "request_id", strict=False)
 
 
 def feature_vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training policy's vector: its size and the ascending positions set to 1."""
     ts = TrainingSet(spark, data_dir)
-    vocab = ts.vocabulary
-    return ts.train.select(
+    encoded = ts.levels.encode(ts.train.select(COLS.key, *ts.levels.features), strict=True)
+    return encoded.select(
         COLS.key,
-        F.lit(vocab.size).cast("int").alias("vector_size"),
-        F.array(*vocab.position_columns(strict=True)).alias("active_positions"),
+        F.lit(ts.levels.size).cast("int").alias("vector_size"),
+        F.array(*cell_columns(len(ts.levels.features))).alias("active_positions"),
     )
 
 
 def request_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request inputs whose level (or NULL) the training vocabulary lacks."""
-    vocab = TrainingSet(spark, data_dir).vocabulary
-    req = _requests(spark, data_dir)
-    feats = vocab.features
-    enc = req.select("request_id", *feats, *vocab.position_columns(strict=False))
-    stack = ", ".join(f"'{f}', `{f}`, _p{b}" for b, f in enumerate(feats))
-    long = enc.selectExpr("request_id", f"stack({len(feats)}, {stack}) as (feature, level, position)")
+    levels = TrainingSet(spark, data_dir).levels
+    encoded = levels.encode(_requests(spark, data_dir).select("request_id", *levels.features), strict=False)
+    stack = ", ".join(f"'{f}', `{f}`, _p{b}" for b, f in enumerate(levels.features))
+    long = encoded.selectExpr("request_id", f"stack({len(levels.features)}, {stack}) as (feature, level, position)")
     return long.where(F.col("position") == UNSEEN).select("request_id", "feature", "level")
 
 
@@ -232,17 +233,9 @@ def r2_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return r2_frame(scored, COLS.label, "_p", COLS.exposure)
 
 
-def unseen_flag(vocab: Vocabulary) -> F.Column:
-    """True when any categorical input of the row is absent from the vocabulary."""
-    flag = F.lit(False)
-    for c in vocab.position_columns(strict=False):
-        flag = flag | (c == UNSEEN)
-    return flag
-
-
 def holdout_report(model: ForestModel, test: DataFrame) -> DataFrame:
     """Weighted R^2 of ``model`` on ``test``: n_test, n_test_unseen, total_weight, r2."""
-    scored = model.transform(test.withColumn("_unseen", unseen_flag(model.vocabulary)))
+    scored = model.transform(with_unseen_flag(test, model.vocabulary, "_unseen"))
     scored = scored.withColumn(COLS.label, claim_frequency(COLS.claims, COLS.exposure))
     r2 = r2_frame(scored, COLS.label, "prediction", COLS.exposure)
     unseen = scored.agg(F.sum(F.col("_unseen").cast("bigint")).alias("u")).scalar()

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, DEFAULT_SEED
-from claimrate.operators.forest import ForestModel, cell_columns, encode_cells
+from claimrate.operators.forest import ForestModel, cell_columns, encode_cells, with_unseen_flag
 from claimrate.operators.models import load_model
 from claimrate.operators.split import ordered_runs
 from claimrate.operators.tuning import fold_spread
 from claimrate.operators.vocabulary import UNSEEN
-from claimrate.plans.modelling import holdout_report, unseen_flag
+from claimrate.plans.modelling import holdout_report
 from claimrate.plans.portfolio import eligible, policies, split_policies
 from claimrate.plans.training import DEFAULT_MODEL_NAME, TUNING_SCHEMA, trained_model
 from claimrate.sources import tables
@@ -201,7 +201,7 @@ def requests_by_month(model: ForestModel, requests: DataFrame) -> DataFrame:
     Counts each request once, with those that hold a level unknown to the
     model, and averages their predictions.
     """
-    first = request_frame(requests, keep=("requested_at",)).withColumn("_unseen", unseen_flag(model.vocabulary))
+    first = with_unseen_flag(request_frame(requests, keep=("requested_at",)), model.vocabulary, "_unseen")
     month = F.date_format(F.to_utc_timestamp("requested_at", F.current_timezone()), "yyyy-MM")
     return model.transform(first).groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_requests"),
