@@ -145,6 +145,48 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture(), doc_id: str
     )
 
 
+def place_mixture(plan: DataFrame) -> DataFrame:
+    """The planned mixture in training order: what it takes from every document, and where.
+
+    ``plan`` is that of :func:`plan_mixture`. Every pass over a document is
+    range-sorted by its position, and the words of the passes before it are its
+    place in the training stream. Returns one row per row of the plan: doc_id,
+    source, size, source_size, target, taken (words of its passes) and
+    first_word and second_word (words of the stream before each pass, null
+    where there is none).
+    """
+    rows = cut_lineage(plan.withColumn("_row", F.monotonically_increasing_id()))
+    first = F.least("taken", "size")
+    passes = rows.select(
+        "_row", "doc_id", "size",
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("turn"), F.col("first_position").alias("at"), first.alias("words")),
+                F.struct(F.lit(2).alias("turn"), F.col("second_position").alias("at"), (F.col("taken") - first).alias("words")),
+            )
+        ).alias("_pass"),
+    ).select("_row", "doc_id", "size", "_pass.*").where("at is not null")
+    order = ("at", "doc_id", "size", "turn")
+    ranged = cut_lineage(passes.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(F.sum("words").alias("_words"))
+
+    def before(window: Window, words: str) -> F.Column:
+        return F.coalesce(F.sum(words).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # one row per range of the sort
+    offsets = totals.select("_range", before(Window.orderBy("_range"), "_words").alias("_base"))
+    start = F.col("_base") + before(Window.partitionBy("_range").orderBy(*order), "words")
+    placed = ranged.join(F.broadcast(offsets), "_range").withColumn("start", start).groupBy("_row").agg(
+        F.sum("words").alias("_taken"),
+        F.min(F.when(F.col("turn") == 1, F.col("start"))).alias("first_word"),
+        F.min(F.when(F.col("turn") == 2, F.col("start"))).alias("second_word"),
+    )
+    return rows.join(placed, "_row", "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"),
+        "first_word", "second_word",
+    )
+
+
 def mixed_documents(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The documents in training order, with as many copies as the mix takes and the columns they came with.
 

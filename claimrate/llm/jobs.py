@@ -51,8 +51,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a mix of one and a half times all words takes from every document, and when."""
-    return curriculum.plan_mixture(_table(spark, data_dir, "documents"))
+    """What a mix of one and a half times all words takes from every document, and where in the training stream."""
+    return curriculum.place_mixture(curriculum.plan_mixture(_table(spark, data_dir, "documents")))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(nodes.join(merged, "component", "left").select("node", F.coalesce("_merged", "component").alias("component")))
 
 
-def deal_blocks(members: DataFrame, group: str, block: int, small_groups: int = 256) -> DataFrame:
+def deal_blocks(members: DataFrame, group: str, block: int) -> DataFrame:
     """Spread groups over tasks so that every two members of a group meet: adds task, part and other.
 
     ``members`` has an id and a group. Groups beyond ``block`` members are cut
@@ -145,13 +145,14 @@ def deal_blocks(members: DataFrame, group: str, block: int, small_groups: int =
     share tasks whole. Where part and other differ, pairs across the two are due,
     else all pairs.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("_size")).where(F.col("_size") > block)
-    dealt = spread_join(members, stored(sizes), group, "id")
+    sizes = cut_lineage(members.groupBy(group).agg(F.count("*").alias("_size")))
+    in_small = sizes.where(F.col("_size") <= block).agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    dealt = spread_join(members, stored(sizes.where(F.col("_size") > block)), group, "id")
     parts = F.coalesce(F.ceil(F.col("_size") / block), F.lit(1)).cast("long")
     dealt = dealt.withColumn("_parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("_parts")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
     own = F.when(F.col("_parts") > 1, F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")))
-    task = F.coalesce(own, F.pmod(F.xxhash64(group), F.lit(small_groups)))
+    task = F.coalesce(own, F.pmod(F.xxhash64(group), F.lit(256 + in_small // block)))
     return dealt.withColumn("task", task).drop("_size", "_parts")
 
 

@@ -173,8 +173,8 @@ UNMARKED = 0.01
 
 
 def clues(plain: str, shortest: int = 4, longest: int = 8) -> set[str]:
-    """Whole words, and beginnings of words, that may mark a text: `` word `` and `` begin``."""
-    words = {w for w in plain.split(" ") if len(w) >= shortest}
+    """Whole words of two letters or more, and beginnings of words, that may mark a text: `` word `` and `` begin``."""
+    words = {w for w in plain.split(" ") if len(w) > 1}
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in range(shortest, min(len(w), longest) + 1)}
 
 

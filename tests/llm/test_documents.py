@@ -182,6 +182,20 @@ def test_mixture_meets_targets(spark, rows):
     assert sorted(map(str, again)) == sorted(map(str, found))
 
 
+def test_passes_follow_one_another_in_the_training_stream(spark, rows):
+    plan = curriculum.plan_mixture(frame(spark, rows))
+    placed = curriculum.place_mixture(plan).collect()
+    shown = ["doc_id", "source", "size", "source_size", "target", "taken"]
+    assert sorted(str([r[c] for c in shown]) for r in placed) == sorted(str([r[c] for c in shown]) for r in plan.collect())
+    passes = [(r.first_word, min(r.taken, r.size)) for r in placed if r.taken]
+    passes += [(r.second_word, r.taken - r.size) for r in placed if r.taken > r.size]
+    end = 0
+    for start, words in sorted(passes):
+        assert start == end
+        end += words
+    assert end == sum(r.taken for r in placed)
+
+
 def test_mixed_documents_come_in_order_and_number(spark, rows):
     documents = frame(spark, rows[:70])
     plan = {r.doc_id: r for r in curriculum.plan_mixture(documents).collect()}
@@ -299,6 +313,16 @@ def test_disguised_insults_are_found(spark):
     assert all(r.predicted == int(r.doc_id % 5 == 0 and r.doc_id < 900) for r in found)
 
 
+def test_short_insults_are_found(spark):
+    """Made-up texts, in which a three-letter word alone marks the toxic ones."""
+    rng = random.Random(9)
+    common = "the lamp is by a green window and its light falls on old paper as rain drums on my roof".split()
+    made = [(i, " ".join([*rng.choices(common, k=15), "zog" if i % 5 == 0 else "fig", *rng.choices(common, k=15)]), "a") for i in range(600)]
+    labels = spark.createDataFrame([(i, None, int(i % 5 == 0)) for i in range(600)], "doc_id long, quality int, toxic int")
+    found = toxicity.score_toxicity(frame(spark, made), labels, held_out("doc_id", 3, 1)).collect()
+    assert all(r.predicted == int(r.doc_id % 5 == 0) for r in found)
+
+
 def test_copies_of_a_long_toxic_text_hide_no_marker(spark):
     """Made-up texts: one of 2,500 random words, copied 60 times, and 25 different ones with an insult."""
     rng = random.Random(8)
@@ -315,7 +339,7 @@ def test_empty_tables_give_empty_results(spark):
     nothing = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for result in (
-        near_duplicates.near_duplicates(nothing), curriculum.plan_mixture(nothing), packing.pack_documents(nothing),
+        near_duplicates.near_duplicates(nothing), curriculum.place_mixture(curriculum.plan_mixture(nothing)), packing.pack_documents(nothing),
         quality.score_quality(nothing, labels, F.lit(False)), toxicity.score_toxicity(nothing, labels, F.lit(False)),
         language_model.score_documents(nothing, F.lit(False)),
     ):
