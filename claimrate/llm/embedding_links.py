@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrate.llm.shared import deal_blocks, linked_groups, spanning_links, spread_join, stored
+from claimrate.llm.shared import deal_blocks, linked_groups, spanning_links, spread_join
 from claimrate.llm.words import mix
-from claimrate.sources.storage import cut_lineage
+from claimrate.sources.storage import cut_lineage, stored
 from claimrate.workers import ship_package_code
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrate.sources.storage import cut_lineage, join_path, scratch_root
+from claimrate.sources.storage import cut_lineage, stored
 
 
 def held_out(id_column: str, folds: int, fold: int) -> F.Column:
@@ -63,13 +62,6 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` as a Parquet table in the shared working folder, so that later joins know its true size."""
-    path = join_path(scratch_root(df.sparkSession), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def spread_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, copies: int = 16) -> DataFrame:
     """Left join of ``rows`` to one fact per key, with each key's rows dealt over several tasks.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrate.llm.shared import stored
+from claimrate.sources.storage import stored
 from claimrate.workers import ship_package_code
 
 CELLS = 256
@@ -61,7 +61,8 @@ def _scan(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, asked = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                queries = np.frombuffer(row["queries"], np.int64).reshape(len(asked), -1).astype(float)
+                queries = np.frombuffer(row["queries"], f"i{len(row['queries']) // (len(asked) * row['width'])}")
+                queries = queries.reshape(len(asked), -1).astype(float)
                 cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1).astype(float)
                 least, most = bounds(queries, cells, np.frombuffer(row["low"]), np.frombuffer(row["step"]))
                 own = asked[:, None] == ids
@@ -73,6 +74,23 @@ def _scan(k: int):
     return scan
 
 
+def gather(part: pd.DataFrame) -> pd.DataFrame:
+    """One block of queries, in the shortest whole numbers that hold them."""
+    x = np.stack(part["v"]).astype(np.int64)
+    short = next(kind for kind in (np.int16, np.int32, np.int64) if (x.astype(kind) == x).all())
+    return pd.DataFrame({"width": part["width"].iloc[:1], "query_ids": [part["id"].to_numpy(np.int64).tobytes()], "queries": [x.astype(short).tobytes()]})
+
+
+def every_meeting(asked: DataFrame, file: DataFrame, count: int) -> DataFrame:
+    """Each block of queries beside each of the file's ``count`` blocks.
+
+    The copies of the queries grow with the product of both, far beyond what
+    the size of the queries suggests, so they are shuffled and never broadcast.
+    """
+    copied = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
+    return copied.hint("merge").join(file.hint("merge"), ["block", "width"])
+
+
 def _scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Exact whole-number scores of pairs."""
     both = pairs.join(vectors.toDF("query_id", "_q"), "query_id").join(vectors.toDF("vec_id", "_v"), "vec_id")
@@ -101,15 +119,8 @@ def top_k(
     layout = "block long, width int, ids binary, cells binary, low binary, step binary"
     file = stored(dealt.groupBy("block", "width").applyInPandas(approximate, layout))
 
-    def gather(part: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({
-            "width": part["width"].iloc[:1], "query_ids": [part["id"].to_numpy(np.int64).tobytes()],
-            "queries": [np.stack(part["v"]).astype(np.int64).tobytes()],
-        })
-
     asked = _blocks(wanted, query_rows)[0].groupBy("block", "width").applyInPandas(gather, "width int, query_ids binary, queries binary")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
-    found = stored(asked.join(file, ["block", "width"]).mapInArrow(_scan(k), "query_id long, vec_id long, least double, most double"))
+    found = stored(every_meeting(asked, file, count).mapInArrow(_scan(k), "query_id long, vec_id long, least double, most double"))
 
     by_query = Window.partitionBy("query_id")
     sure = F.row_number().over(by_query.orderBy(F.desc("least"), "vec_id"))

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimrate.llm.shared import spread_join, stored
-from claimrate.sources.storage import cut_lineage
+from claimrate.llm.shared import spread_join
+from claimrate.sources.storage import cut_lineage, stored
 from claimrate.workers import ship_package_code
 
 VERSION = "WARC/1.1\r\n"

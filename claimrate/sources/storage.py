@@ -7,6 +7,7 @@ the driver and to the executors, whatever the scheme.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +85,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared working folder.
+
+    Later joins know its true size, later steps read only the columns they
+    use, and wide rows take a fraction of what a checkpoint of them does.
+    """
+    path = join_path(scratch_root(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def file_fingerprint(spark: SparkSession, path: str) -> str:
     """Length and modification time of every file under ``path``."""
     fs, hpath = _fs_and_path(spark, path)

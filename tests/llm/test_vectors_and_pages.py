@@ -108,3 +108,10 @@ def test_page_verdicts(spark):
     assert (found[502].host, found[502].path, found[502].rule) == ("example.net", "", None)
     assert (found[503].host, found[503].path, found[504].host) == ("", "", "")
     assert found[505].rule == "net/" and found[505].verdict == "block"
+
+
+def test_copied_blocks_of_queries_are_never_broadcast(spark):
+    asked = spark.createDataFrame([(2, b"q", b"v")], "width int, query_ids binary, queries binary")
+    file = spark.createDataFrame([(block, 2, b"c") for block in range(3)], "block long, width int, cells binary")
+    met = vector_search.every_meeting(asked, file, 3)
+    assert met.count() == 3 and "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
