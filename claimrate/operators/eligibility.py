@@ -5,17 +5,17 @@ key has a single remaining version, its claim count is non-negative and its
 exposure is positive. The stored table is delivered uncleaned, so these rules
 run before every training step; nothing is dropped without a record.
 
-All aggregates here combine map-side, so a key, a cell or a group of copies
-that holds a large share of the rows is reduced before any shuffle.
+A key or a group of copies that holds a large share of the rows is reduced
+before any shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, POLICY_COLUMN_NAMES, PolicyColumns
-from claimrate.sources.storage import cut_lineage
+from claimrate.sources.storage import cut_lineage, stored
 
 CHECKS = (
     "null_claimnb",
@@ -35,27 +35,45 @@ def good_label_and_weight(cols: PolicyColumns = DEFAULT_COLUMNS) -> Column:
     return F.coalesce((F.col(cols.claims) >= 0) & (F.col(cols.exposure) > 0), F.lit(False))
 
 
+# Hash ranges of keys whose rows are counted before they move, and how far above the mean a crowded one is.
+KEY_RANGES = 4096
+CROWDED = 8
+# Rows in one task while the versions of their keys are counted.
+ROWS_PER_TASK = 500_000
+
+
+def key_versions(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """The distinct rows with ``_copies`` and ``_versions``, the number of distinct rows of their key.
+
+    Rows move once, to the task of their key. Where a key has so many rows that
+    its hash range stands out, the rows of that range are combined before they
+    move instead, and find their versions by a join.
+    """
+    spark, names = df.sparkSession, list(columns)
+    place = F.pmod(F.xxhash64(key), F.lit(KEY_RANGES))
+    sizes = {r["_range"]: r["count"] for r in df.groupBy(place.alias("_range")).count().collect()}
+    total = sum(sizes.values())
+    crowded = [at for at, n in sizes.items() if n > max(ROWS_PER_TASK, CROWDED * total / KEY_RANGES)]
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_TASK))
+    rows = df.select(*names)
+    dealt = (rows.where(~place.isin(crowded)) if crowded else rows).repartition(tasks, key)
+    counted = _distinct_rows(dealt, columns).withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    if not crowded:
+        return counted
+    distinct = cut_lineage(_distinct_rows(rows.where(place.isin(crowded)), columns))
+    several = distinct.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_versions")).where("_versions >= 2")
+    joined = distinct.join(several, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return counted.unionByName(joined.select(*names, "_copies", F.coalesce("_versions", F.lit(1)).alias("_versions")))
+
+
 def eligible_policies(
     df: DataFrame,
     cols: PolicyColumns = DEFAULT_COLUMNS,
     columns: tuple[str, ...] = POLICY_COLUMN_NAMES,
 ) -> DataFrame:
-    """The eligible rows, one per key, in the declared column order.
-
-    One aggregate by key finds the least and greatest version of the row; the
-    key has a single version exactly when the two are equal (NULLs equal).
-    The aggregate is partial on the map side, so repeats collapse before the
-    shuffle and the output has unique keys by construction.
-    """
-    others = [c for c in columns if c != cols.key]
-    per_key = df.groupBy(cols.key).agg(
-        F.min(F.struct(*others)).alias("lo"),
-        F.max(F.struct(*others)).alias("hi"),
-    )
-    single = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select(
-        F.col(cols.key), *[F.col(f"lo.{c}").alias(c) for c in others]
-    )
-    return single.where(good_label_and_weight(cols)).select(*columns)
+    """The eligible rows, one per key, in the declared column order."""
+    versions = key_versions(df, cols.key, columns)
+    return versions.where((F.col("_versions") == 1) & good_label_and_weight(cols)).select(*columns)
 
 
 # Extra copies of one row regenerated by one task; more copies are split into chunks.
@@ -76,20 +94,16 @@ def classify_rows(
     for a NULL, zero or negative exposure. Rows without a key are no versions of
     one another.
 
-    Distinct rows are counted once and kept (combined map-side), so a group of copies
-    never gathers in one task; the first copy of each distinct row is
+    Distinct rows are counted once and kept (:func:`key_versions`); the first copy of each distinct row is
     classified, and the extra copies are regenerated from their count in
     chunks of at most ``COPIES_PER_CHUNK``, spread over the cluster, so even a
     group of copies holding a third of the table is rebuilt in parallel. The
     result depends only on the rows, not on their order or partitioning.
     """
-    distinct = cut_lineage(_distinct_rows(df.select(*columns), columns))
-    # few keys have several versions, so the rows themselves need not move to find them
-    conflicts = distinct.groupBy(cols.key).agg(F.count(F.lit(1)).alias("_versions")).where("_versions >= 2")
-    flagged = distinct.join(conflicts, cols.key, "left")
+    flagged = stored(key_versions(df, cols.key, columns))
     claims, exposure = F.col(cols.claims), F.col(cols.exposure)
     first_reason = (
-        F.when(F.col("_versions").isNotNull(), F.lit("conflicting_idpol"))
+        F.when(F.col(cols.key).isNotNull() & (F.col("_versions") >= 2), F.lit("conflicting_idpol"))
         .when(claims.isNull() | (claims < 0), F.lit("bad_claimnb"))
         .when(exposure.isNull() | (exposure <= 0), F.lit("bad_exposure"))
     )

@@ -8,15 +8,19 @@ order or the number of machines.
 
 A global ``row_number`` would put every row in one task. Instead rows go to
 buckets by the leading hex digits of their hash (uniform, so no bucket is
-hot); bucket sizes give running offsets (a table of at most 16^5 rows,
+hot); bucket sizes give running offsets (a table of at most 16^4 rows,
 broadcast), and a row's rank is its bucket offset plus its row number within
-the bucket.
+the bucket. Jobs that need the parts but no ranks look up the first row of each
+part alone, and no row moves.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from fractions import Fraction
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +33,11 @@ from claimrate.config import (
     PolicyColumns,
 )
 from claimrate.functions.expressions import split_hash
-from claimrate.sources.storage import cut_lineage
+from claimrate.sources.storage import cut_lineage, stored
 
-# Hex digits of the hash that name a ranking bucket: at most 16^5 (about a million) buckets,
-# so the table of bucket offsets is small enough to broadcast at any input size.
-BUCKET_DIGITS = 5
+# Hex digits of the hash that name a ranking bucket: at most 16^4 buckets, so their sizes
+# are few beside the rows, and the table of offsets can be broadcast at any input size.
+BUCKET_DIGITS = 4
 
 
 def holdout_count(n: int, test_fraction: float = DEFAULT_TEST_FRACTION) -> int:
@@ -69,13 +73,14 @@ def rank_split(
 ) -> DataFrame:
     """``df`` with ``split_rank``, ``is_test`` and ``fold`` (NULL for test rows).
 
-    Fails when the key is not unique among the input rows. The plan is lazy:
-    the row count comes from a scalar subquery over the bucket sizes, and the
-    input's shuffle is shared by the three uses of it.
+    Fails when the key is not unique among the input rows. The rows are stored
+    first, as both the bucket sizes and the ranks need them; only the columns
+    of ``df`` move, not the hashes.
     """
-    key = F.col(cols.key)
-    hashed = df.withColumn("_h", split_hash(cols.key, salt)).withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
-    counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    key, rows = F.col(cols.key), stored(df)
+    bucket = F.substring(split_hash(cols.key, salt), 1, BUCKET_DIGITS)
+    hashed = rows.repartition(bucket).withColumn("_b", bucket).withColumn("_h", split_hash(cols.key, salt))
+    counts = rows.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_b",
         F.coalesce(
@@ -105,6 +110,50 @@ def rank_split(
     return ranked.withColumn("is_test", is_test).withColumn("fold", fold)
 
 
+def part_starts(n: int, test_fraction: float, num_folds: int) -> list[int]:
+    """Rank of the first training row, then of the first row of each later fold, as far as there are rows."""
+    n_test = holdout_count(n, test_fraction)
+    q, r = divmod(n - n_test, num_folds)
+    return [at for k in range(num_folds) if (at := n_test + 1 + k * q + min(k, r)) <= n and (q or k < r)]
+
+
+def assign_parts(
+    df: DataFrame,
+    cols: PolicyColumns = DEFAULT_COLUMNS,
+    test_fraction: float = DEFAULT_TEST_FRACTION,
+    num_folds: int = DEFAULT_NUM_FOLDS,
+    salt: str = DEFAULT_SPLIT_SALT,
+) -> DataFrame:
+    """``df``, stored, with the ``is_test`` and ``fold`` that :func:`rank_split` gives, but without ranks.
+
+    Each part is a range of the order by hash and key. Bucket sizes tell in
+    which bucket a part starts, and only those few buckets are ranked. The key
+    must be unique; rows without one are left out.
+    """
+    digest, key = split_hash(cols.key, salt), F.col(cols.key)
+    # the first 60 bits of the hash order almost all rows; the whole hash decides where they are equal
+    rows = stored(df.where(key.isNotNull()).withColumn("_h", F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")))
+    bucket = F.shiftright("_h", 48)
+    sizes = {r["_b"]: r["count"] for r in rows.groupBy(bucket.alias("_b")).count().collect()}
+    ends = list(accumulate(sizes[b] for b in sorted(sizes)))
+    wanted = []
+    for part, rank in enumerate(part_starts(sum(sizes.values()), test_fraction, num_folds), 1):
+        at = bisect_left(ends, rank)
+        wanted.append((part, sorted(sizes)[at], rank - (ends[at - 1] if at else 0)))
+    is_start = reduce(lambda a, b: a | b, [(F.col("_b") == b) & (F.col("_at") == at) for _, b, at in wanted], F.lit(False))
+    order = Window.partitionBy("_b").orderBy("_h", "_d", cols.key)
+    near = rows.where(bucket.isin([b for _, b, _ in wanted])).select(bucket.alias("_b"), "_h", digest.alias("_d"), cols.key)
+    firsts = near.withColumn("_at", F.row_number().over(order)).where(is_start).orderBy("_h", "_d", cols.key).collect()
+    ties = near.where(F.col("_h").isin([first["_h"] for first in firsts])).collect()
+    fold = F.lit(None).cast("int")
+    for part, first in enumerate(firsts, 1):
+        begun = F.col("_h") >= first["_h"]
+        place = (first["_h"], first["_d"], first[cols.key])
+        earlier = [r[cols.key] for r in ties if r["_h"] == first["_h"] and (r["_h"], r["_d"], r[cols.key]) < place]
+        fold = F.when(begun & ~key.isin(earlier) if earlier else begun, F.lit(part)).otherwise(fold)
+    return rows.withColumn("fold", fold).select(*df.columns, F.col("fold").isNull().alias("is_test"), "fold")
+
+
 def ranked(df: DataFrame, order: tuple[str, ...], rank_col: str) -> tuple[DataFrame, Column]:
     """``df`` with ``rank_col``, each row's place in ascending ``order`` from 1, and the number of rows.
 

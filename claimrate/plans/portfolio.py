@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimrate.config import DEFAULT_COLUMNS, POLICY_COLUMN_NAMES
 from claimrate.operators import eligibility, profiles
-from claimrate.operators.split import rank_split
+from claimrate.operators.split import assign_parts, rank_split
 from claimrate.sources import tables
 from claimrate.sources.policy_table import project_schema
 from claimrate.sources.storage import join_path, scratch_root
@@ -31,8 +31,8 @@ def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible rows with ``split_rank``, ``is_test`` and ``fold``."""
-    return rank_split(eligible(spark, data_dir))
+    """Eligible rows with ``is_test`` and ``fold``, stored."""
+    return assign_parts(eligible(spark, data_dir))
 
 
 def claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def exposure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible policy's rank and whether it is held out for testing."""
-    return split_policies(spark, data_dir).select(COLS.key, "split_rank", "is_test")
+    return rank_split(eligible(spark, data_dir).select(COLS.key)).select(COLS.key, "split_rank", "is_test")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from claimrate.functions.metrics import r2_frame
 from claimrate.operators.eligibility import classify_rows, eligible_policies
 from claimrate.operators.forest import ForestModel, fit_forest, saved_model
 from claimrate.operators.models import load_model
-from claimrate.operators.split import rank_split
+from claimrate.operators.split import assign_parts
 from claimrate.operators.tariff import TariffModel, fit_tariff
 from claimrate.operators.tuning import cross_validate, param_grid, summarize_candidates
 from claimrate.operators.vocabulary import Vocabulary, learn_vocabulary
@@ -38,7 +38,7 @@ from claimrate.plans.modelling import holdout_report
 from claimrate.sources import tables
 from claimrate.sources.policy_csv import parse_policy_lines
 from claimrate.sources.policy_table import project_schema
-from claimrate.sources.storage import cut_lineage, file_fingerprint, join_path, path_exists, scratch_root
+from claimrate.sources.storage import file_fingerprint, join_path, path_exists, scratch_root, stored
 
 COLS = DEFAULT_COLUMNS
 DEFAULT_MODEL_NAME = "claim_frequency_rf"
@@ -81,14 +81,14 @@ def train_claim_model(
     default that is the forest whose size wins the cross-validated grid search.
     """
     policies = project_schema(policies)
-    classified = cut_lineage(classify_rows(policies))
+    classified = classify_rows(policies)
     counts = classified.agg(
         F.count(F.lit(1)).alias("n_read"), F.count("reason").alias("n_set_aside")
     ).collect()[0]
     if set_aside_path:
         classified.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(set_aside_path)
     eligible = classified.where(F.col("reason").isNull()).select(*POLICY_COLUMN_NAMES)
-    split = cut_lineage(rank_split(eligible))
+    split = assign_parts(eligible)
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
     vocab = learn_vocabulary(train)
@@ -187,7 +187,7 @@ def new_eligible_policies(records: DataFrame, known: DataFrame) -> tuple[DataFra
     reason = F.coalesce(
         "reason", F.when(F.col(COLS.key).isNull(), F.lit("no_idpol")).when(F.col("_known"), F.lit("known_idpol"))
     )
-    checked = cut_lineage(classified.join(stored_keys, COLS.key, "left").select(*POLICY_COLUMN_NAMES, reason.alias("reason")))
+    checked = stored(classified.join(stored_keys, COLS.key, "left").select(*POLICY_COLUMN_NAMES, reason.alias("reason")))
     return checked.where("reason is null").drop("reason"), checked.where("reason is not null")
 
 
@@ -207,18 +207,18 @@ def retrain_with_new_deliveries(
     their reasons; the saved model stays as it is.
     """
     saved = trained_model(spark, data_dir, seed)
-    stored = project_schema(tables.policy_records(spark, data_dir))
+    policies = project_schema(tables.policy_records(spark, data_dir))
     records = project_schema(parse_policy_lines(tables.policy_csv_lines(spark, data_dir)))
-    added, set_aside = new_eligible_policies(records, stored)
-    split = saved.split if saved.split is not None else cut_lineage(rank_split(eligible_policies(stored)))
-    train = cut_lineage(split.where(~F.col("is_test")).select(*POLICY_COLUMN_NAMES).unionByName(added))
+    added, set_aside = new_eligible_policies(records, policies)
+    split = saved.split if saved.split is not None else assign_parts(eligible_policies(policies))
+    train = stored(split.where(~F.col("is_test")).select(*POLICY_COLUMN_NAMES).unionByName(added))
     vocab = learn_vocabulary(train)
     retrained = fit_forest(train, vocab, saved.model.num_trees, saved.model.max_depth, seed)
     location = join_path(model_path or join_path(scratch_root(spark), "models", uuid.uuid4().hex), model_name)
     retrained.save(spark, location, {"set_aside": set_aside})
     rows = []
     for name, model, n_train in (("saved", saved.model, saved.report["n_train"]), ("retrained", retrained, train.count())):
-        scored = cut_lineage(model.transform(split.where("is_test")))
+        scored = stored(model.transform(split.where("is_test")))
         claims, exposure = F.col(COLS.claims), F.col(COLS.exposure)
         total = scored.agg(F.sum(claims), F.sum(F.col("prediction") * exposure)).collect()[0]
         r2 = r2_frame(scored, claim_frequency(COLS.claims, COLS.exposure), "prediction", COLS.exposure).collect()[0]

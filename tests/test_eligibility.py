@@ -2,7 +2,8 @@ from collections import Counter
 
 from helpers import policy, policy_frame
 
-from claimrate.operators.eligibility import classify_rows, duplicate_keys, eligible_policies, row_checks
+from claimrate.config import POLICY_COLUMN_NAMES
+from claimrate.operators.eligibility import classify_rows, duplicate_keys, eligible_policies, key_versions, row_checks
 
 
 def _rows(spark):
@@ -77,3 +78,18 @@ def test_many_copies_are_rebuilt_in_chunks(spark, monkeypatch):
     rows = [policy(1)] * 11 + [policy(2)] * 4 + [policy(3)]
     got = Counter((r.IDpol, r.reason) for r in classify_rows(policy_frame(spark, rows)).collect())
     assert got == Counter({(1, None): 1, (1, "repeated_row"): 10, (2, None): 1, (2, "repeated_row"): 3, (3, None): 1})
+
+
+def test_rows_move_once_to_find_the_versions_of_their_keys(spark):
+    plan = key_versions(policy_frame(spark, _rows(spark)), "IDpol", POLICY_COLUMN_NAMES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_crowded_keys_have_the_same_versions(spark, monkeypatch):
+    import claimrate.operators.eligibility as eligibility
+
+    df = policy_frame(spark, [*_rows(spark), policy(None), policy(None, area="B")])
+    want = Counter(map(tuple, key_versions(df, "IDpol", POLICY_COLUMN_NAMES).collect()))
+    monkeypatch.setattr(eligibility, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(eligibility, "CROWDED", 0)
+    assert Counter(map(tuple, key_versions(df, "IDpol", POLICY_COLUMN_NAMES).collect())) == want and sum(want.values()) == 12

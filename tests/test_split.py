@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimrate.operators.split import fold_of, holdout_count, rank_split
+from claimrate.operators.split import assign_parts, fold_of, holdout_count, rank_split
 
 
 def _keys(spark, keys, partitions=3):
@@ -55,3 +55,12 @@ def test_fold_sizes_differ_by_at_most_one_and_larger_folds_come_first(spark, m,
     assert sum(sizes) == m
     assert sizes == sorted(sizes, reverse=True) and max(sizes) - min(sizes) <= 1
     assert folds == sorted(folds)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 4, 11, 300])
+def test_parts_without_ranks_are_those_of_the_ranks_and_no_row_moves(spark, n):
+    keys = _keys(spark, range(500, 500 + n))
+    parts = assign_parts(keys)
+    want = {r.IDpol: (r.is_test, r.fold) for r in rank_split(keys).collect()}
+    assert {r.IDpol: (r.is_test, r.fold) for r in parts.collect()} == want and len(want) == n
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
