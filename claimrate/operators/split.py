@@ -131,9 +131,10 @@ def assign_parts(
     must be unique; rows without one are left out.
     """
     digest, key = split_hash(cols.key, salt), F.col(cols.key)
-    # the first 60 bits of the hash order almost all rows; the whole hash decides where they are equal
-    rows = stored(df.where(key.isNotNull()).withColumn("_h", F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")))
-    bucket = F.shiftright("_h", 48)
+    # the first 32 bits of the hash, kept with the rows, order almost all of them; the whole hash decides where they are equal
+    first_bits = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") - F.lit(2**31)
+    rows = stored(df.where(key.isNotNull()).withColumn("_h", first_bits.cast("int")))
+    bucket = F.shiftright("_h", 16)
     sizes = {r["_b"]: r["count"] for r in rows.groupBy(bucket.alias("_b")).count().collect()}
     ends = list(accumulate(sizes[b] for b in sorted(sizes)))
     wanted = []

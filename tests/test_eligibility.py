@@ -93,3 +93,20 @@ def test_crowded_keys_have_the_same_versions(spark, monkeypatch):
     monkeypatch.setattr(eligibility, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(eligibility, "CROWDED", 0)
     assert Counter(map(tuple, key_versions(df, "IDpol", POLICY_COLUMN_NAMES).collect())) == want and sum(want.values()) == 12
+
+
+def test_rows_stay_where_they_are_when_their_key_occurs_once(spark):
+    df = policy_frame(spark, [policy(1), policy(2, claims=-1), policy(3)])
+    eligible = eligible_policies(df)
+    assert "Exchange" not in eligible._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.IDpol for r in eligible.collect()) == [1, 3]
+
+
+def test_many_repeated_keys_give_the_same_reasons(spark, monkeypatch):
+    import claimrate.operators.eligibility as eligibility
+
+    df = policy_frame(spark, [*_rows(spark), policy(None), policy(None), policy(None, area="B")])
+    reasons, trained = Counter(map(tuple, classify_rows(df).collect())), Counter(map(tuple, eligible_policies(df).collect()))
+    monkeypatch.setattr(eligibility, "SENT_KEYS", 0)
+    assert Counter(map(tuple, classify_rows(df).collect())) == reasons and sum(reasons.values()) == 16
+    assert Counter(map(tuple, eligible_policies(df).collect())) == trained and sum(trained.values()) == 3
