@@ -281,9 +281,25 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mix64(z: np.ndarray) -> np.ndarray:
-    z = (z ^ (z >> np.uint64(30))) * _MIX1
-    z = (z ^ (z >> np.uint64(27))) * _MIX2
-    return z ^ (z >> np.uint64(31))
+    """The SplitMix64 finaliser, applied in place."""
+    shifted = np.empty_like(z)
+    for bits, factor in ((30, _MIX1), (27, _MIX2), (31, None)):
+        np.right_shift(z, np.uint64(bits), out=shifted)
+        np.bitwise_xor(z, shifted, out=z)
+        if factor is not None:
+            np.multiply(z, factor, out=z)
+    return z
+
+
+def _count_table() -> np.ndarray:
+    """The Poisson(1) count for each value of a number's first 16 bits; -1 where the later bits decide."""
+    edges = np.arange(2**16 + 1) / 2**16
+    low = np.searchsorted(_POISSON_ONE_CDF, edges[:-1], side="right")
+    high = np.searchsorted(_POISSON_ONE_CDF, edges[1:] - 2.0**-53, side="right")
+    return np.where(low == high, low, -1).astype(np.float64)
+
+
+_COUNT_TABLE = _count_table()
 
 
 def bootstrap_counts(keys: np.ndarray, num_trees: int, seed: int) -> np.ndarray:
@@ -291,45 +307,63 @@ def bootstrap_counts(keys: np.ndarray, num_trees: int, seed: int) -> np.ndarray:
 
     Each count is a function of ``(seed, tree, key)`` alone: a SplitMix64 hash
     gives a uniform number, and the Poisson(1) inverse CDF turns it into a count.
+    A table of the number's first bits gives almost all counts without a search.
     """
     with np.errstate(over="ignore"):
         base = _mix64(keys.astype(np.int64).view(np.uint64) ^ _mix64(np.array([seed], dtype=np.int64).view(np.uint64)))
-        steps = (np.arange(1, num_trees + 1, dtype=np.uint64) * _GOLDEN)[None, :]
-        h = _mix64(base[:, None] + steps)
-    u = (h >> np.uint64(11)).astype(np.float64) / float(2**53)
-    return np.searchsorted(_POISSON_ONE_CDF, u, side="right").astype(np.float64)
+        steps = np.arange(1, num_trees + 1, dtype=np.uint64) * _GOLDEN
+        h = _mix64(steps[:, None] + base[None, :])
+    counts = _COUNT_TABLE.take((h >> np.uint64(48)).view(np.int64))
+    open_ = counts < 0
+    if open_.any():
+        u = (h[open_] >> np.uint64(11)).astype(np.float64) / float(2**53)
+        counts[open_] = np.searchsorted(_POISSON_ONE_CDF, u, side="right")
+    return counts.T
+
+
+# Resample counts drawn at a time; they stay in a core's cache until they are summed.
+COUNTS_AT_A_TIME = 1 << 17
+# Rows per cell from which a matrix product for each cell is faster than sums over all cells at once.
+ROWS_PER_PRODUCT = 4
 
 
 def _bootstrap_partition(batches, key_cols: list[str], key: str, claims: str, exposure: str, num_trees: int, seed: int):
-    """Resampled sums per (group, cell, tree) over one task's rows (map-side combine)."""
+    """Resampled sums per (group, cell, tree) over one task's rows (map-side combine).
+
+    The rows must be sorted by ``key_cols``.
+    """
     index: dict[tuple, int] = {}
-    totals = np.zeros((3, 64, num_trees))
+    totals = np.zeros((64, num_trees, 3))
+    step = max(1, COUNTS_AT_A_TIME // num_trees)
     for pdf in batches:
-        # A few thousand rows at a time, so that memory depends on the cells and not on the rows.
-        for start in range(0, len(pdf), 4096):
-            part = pdf.iloc[start : start + 4096]
-            uniq, inv = np.unique(part[key_cols].to_numpy(np.int64), axis=0, return_inverse=True)
-            gids = np.array([index.setdefault(row, len(index)) for row in map(tuple, uniq)], dtype=np.int64)
-            if len(index) > totals.shape[1]:
-                grown = np.zeros((3, 2 * len(index), num_trees))
-                grown[:, : totals.shape[1]] = totals
-                totals = grown
-            m = bootstrap_counts(part[key].to_numpy(np.int64), num_trees, seed)
-            flat = (inv.reshape(-1)[:, None] * num_trees + np.arange(num_trees)[None, :]).ravel()
-            for total, column in zip(totals, (claims, exposure, None)):
-                weights = m if column is None else m * part[column].to_numpy(np.float64)[:, None]
-                sums = np.bincount(flat, weights=weights.ravel(), minlength=len(uniq) * num_trees)
-                total[gids] += sums.reshape(len(uniq), num_trees)
+        cells, keys = pdf[key_cols].to_numpy(np.int64), pdf[key].to_numpy(np.int64)
+        measures = np.ones((len(pdf), 3))
+        measures[:, 0], measures[:, 1] = pdf[claims], pdf[exposure]
+        is_first = np.ones(len(pdf), dtype=bool)
+        is_first[1:] = (cells[1:] != cells[:-1]).any(axis=1)
+        gids = np.array([index.setdefault(row, len(index)) for row in map(tuple, cells[is_first].tolist())], dtype=np.int64)
+        if len(index) > len(totals):
+            grown = np.zeros((2 * len(index), num_trees, 3))
+            grown[: len(totals)] = totals
+            totals = grown
+        owner = gids[np.cumsum(is_first) - 1]
+        for low in range(0, len(pdf), step):
+            counts, here, part = bootstrap_counts(keys[low : low + step], num_trees, seed).T, owner[low : low + step], measures[low : low + step]
+            starts = np.flatnonzero(np.diff(here, prepend=-1))
+            if len(starts) * ROWS_PER_PRODUCT > len(here):
+                for i, measure in enumerate(part.T):
+                    totals[here[starts], :, i] += np.add.reduceat(counts * measure, starts, axis=1).T
+                continue
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(here)]):
+                totals[here[start]] += counts[:, start:end] @ part[start:end]
     if not index:
         return
-    S_all, W_all, N_all = totals[:, : len(index)]
-    g_idx, t_idx = np.nonzero(N_all > 0.5)
+    g_idx, t_idx = np.nonzero(totals[: len(index), :, 2] > 0.5)
     keys_arr = np.array(list(index), dtype=np.int64)[g_idx]
     out = pd.DataFrame({c: keys_arr[:, j].astype(np.int32) for j, c in enumerate(key_cols)})
     out["tree"] = t_idx.astype(np.int32)
-    out["S"] = S_all[g_idx, t_idx]
-    out["W"] = W_all[g_idx, t_idx]
-    out["N"] = N_all[g_idx, t_idx]
+    for i, name in enumerate(("S", "W", "N")):
+        out[name] = totals[g_idx, t_idx, i]
     yield out
 
 
@@ -384,7 +418,8 @@ def bootstrap_sums(
     )
     # Co-locate each (group, cell) so a task's sums are nearly final; adaptive execution
     # sizes these partitions and splits the partition of any hot cell (split sums still add up).
-    per_task = inputs.hint("rebalance", *keys).mapInPandas(
+    # Sorted, a cell's rows follow one another and are summed together.
+    per_task = inputs.hint("rebalance", *keys).sortWithinPartitions(*keys).mapInPandas(
         partial(_bootstrap_partition, key_cols=keys, key="_key", claims="_c", exposure="_e", num_trees=num_trees, seed=seed),
         schema,
     )

@@ -112,12 +112,7 @@ class Vocabulary:
         lookup = F.try_element_at(F.create_map(*pairs), value) if known else F.lit(None).cast("int")
         missing = not_in_vocabulary(feature, value) if strict else F.lit(UNSEEN)
         null_branch = F.lit(null_pos) if null_pos is not None else missing
-        return (
-            F.when(value.isNull(), null_branch)
-            .when(lookup.isNotNull(), lookup)
-            .otherwise(missing)
-            .cast("int")
-        )
+        return F.when(value.isNull(), null_branch).otherwise(F.coalesce(lookup, missing)).cast("int")
 
     def position_columns(self, strict: bool = False, prefix: str = "_p") -> list[Column]:
         return [self.position(f, strict=strict).alias(f"{prefix}{b}") for b, f in enumerate(self.features)]

@@ -1,8 +1,9 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimrate.operators.forest import ForestModel, fit_forest, grow_tree, route
+from claimrate.operators.forest import ForestModel, _bootstrap_partition, bootstrap_counts, fit_forest, grow_tree, route
 from claimrate.operators.vocabulary import learn_vocabulary
 from claimrate.plans.portfolio import split_policies
 
@@ -129,3 +130,18 @@ def test_training_refuses_bad_weights(spark, training):
     bad = train.withColumn("Exposure", F.when(F.col("IDpol") % 7 == 0, F.lit(0.0)).otherwise(F.col("Exposure")))
     with pytest.raises(ValueError, match="training rows"):
         fit_forest(bad, vocab, 2, 2)
+
+
+@pytest.mark.parametrize("rows_per_cell", [1, 2, 50, 3000])
+def test_resampled_sums_are_those_of_the_drawn_rows(rows_per_cell):
+    rng = np.random.default_rng(4)
+    n, trees = 6000, 7
+    rows = pd.DataFrame({"cell": np.arange(n) // rows_per_cell, "key": rng.permutation(n), "s": rng.poisson(0.3, n), "w": rng.random(n)})
+    batches = [rows[:2500], rows[2500:2501], rows[2501:]]
+    (sums,) = _bootstrap_partition(batches, ["cell"], "key", "s", "w", trees, seed=9)
+    drawn = bootstrap_counts(rows["key"].to_numpy(), trees, 9)
+    for tree in range(trees):
+        m = drawn[:, tree]
+        want = pd.DataFrame({"cell": rows["cell"], "S": m * rows["s"], "W": m * rows["w"], "N": m}).groupby("cell").sum().query("N > 0")
+        got = sums[sums["tree"] == tree].set_index("cell")[["S", "W", "N"]].sort_index()
+        assert list(got.index) == list(want.index) and np.allclose(got, want, rtol=1e-12)
