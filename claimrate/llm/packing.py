@@ -80,6 +80,10 @@ LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
 WORD_END = "</w>"
 
 
+# Words that a worker process remembers; a quarter of a kilobyte each, with and without punctuation.
+WORDS_KEPT = 800_000
+
+
 class WordTokenizer:
     """Token ids of whole texts, as bytes, with each distinct word tokenised once.
 
@@ -90,7 +94,7 @@ class WordTokenizer:
     punctuation are remembered up to ``kept`` each.
     """
 
-    def __init__(self, file: str, kept: int = 800_000):
+    def __init__(self, file: str, kept: int = WORDS_KEPT):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(file)
@@ -166,7 +170,7 @@ class WordTokenizer:
         return found
 
 
-def word_tokenizer(file: str) -> WordTokenizer:
+def word_tokenizer(file: str, words_kept: int = WORDS_KEPT) -> WordTokenizer:
     """One tokenizer for each worker process, whose words later tasks know already.
 
     Every task brings its own copy of this code, so the tokenizer is kept with
@@ -176,16 +180,17 @@ def word_tokenizer(file: str) -> WordTokenizer:
 
     kept = vars(tokenizers).setdefault("_word_tokenizers", {})
     if file not in kept:
-        kept[file] = WordTokenizer(file)
+        kept[file] = WordTokenizer(file, words_kept)
+    kept[file].kept = words_kept
     return kept[file]
 
 
-def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
+def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str, text: str, words_kept: int = WORDS_KEPT) -> DataFrame:
     """Full sequences and the remainder of every document, with a checksum of each piece's ids."""
     ship_package_code()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(tokenizer_file, words_kept), np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
         for large in batches:
             for low in range(0, large.num_rows, 1000):
@@ -205,7 +210,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 def pack_documents(
     documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 1,
-    pieces_per_group: int = 50_000, doc_id: str = "doc_id", text: str = "text",
+    pieces_per_group: int = 50_000, doc_id: str = "doc_id", text: str = "text", words_kept: int = WORDS_KEPT,
 ) -> DataFrame:
     """Place every token of every document in a sequence.
 
@@ -216,7 +221,9 @@ def pack_documents(
     sequence_id and offset. Documents are packed in groups of about
     ``pieces_per_group`` pieces, dealt out by a hash, so memory stays bounded
     and each group leaves at most a few sequences partly empty. Repeated rows
-    are documents of their own. Other columns are ignored.
+    are documents of their own. Other columns are ignored. Worker processes
+    remember the ids of ``words_kept`` words, also for later jobs: fewer take
+    less memory and more time.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = cut_lineage(cut_pieces(documents, file, capacity, end_id, doc_id, text))

@@ -19,6 +19,8 @@ from claimrate.sources.tables import table_path
 
 REJECTED_TOXICITY = 0.7
 REJECTED_QUALITY = 0.3
+# Worker processes go from stage to stage, so what packing remembers takes memory from the others.
+WORDS_KEPT = 200_000
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where every token of every document lies in sequences of 2,048."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, words_kept=WORDS_KEPT)
 
 
 STAGES = [

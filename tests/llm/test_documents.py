@@ -344,3 +344,14 @@ def test_empty_tables_give_empty_results(spark):
         language_model.score_documents(nothing, F.lit(False)),
     ):
         assert result.count() == 0
+
+
+def test_word_tokenizer_remembers_as_many_words_as_the_job_asks_for():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [f"word{i} other{i}, more{i}" for i in range(200)]
+    many = packing.word_tokenizer(file)
+    ids = many.encode(texts)
+    assert len(many.known) >= 600
+    few = packing.word_tokenizer(file, words_kept=30)
+    assert few.encode([text + " new" for text in texts])[0].startswith(ids[0])
+    assert few.encode(texts) == ids and len(few.known) <= 30 and len(few.parts) <= 60
