@@ -31,6 +31,8 @@ from claimrate.workers import ship_package_code
 
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
+# Bytes of text whose shingles a task works out at a time; they take some twenty times that in memory.
+TEXT_AT_A_TIME = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,7 @@ def signatures(documents: DataFrame, rule: Similarity, doc_id: str = "doc_id", t
     ship_package_code()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, TEXT_AT_A_TIME):
             sets, bounds = shingle_sets(batch.column(1), rule.words)
             sizes = np.diff(bounds)
             regs = registers_of(sets, bounds, rule.registers)
@@ -201,7 +203,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, rule: Similarity, doc_id
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, TEXT_AT_A_TIME):
             sets, bounds = shingle_sets(batch.column(1), rule.words)
             values = [sets[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), _binary(values)], ["id", "shingles"])

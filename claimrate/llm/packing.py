@@ -226,7 +226,7 @@ def pack_documents(
     less memory and more time.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = cut_lineage(cut_pieces(documents, file, capacity, end_id, doc_id, text))
+    pieces = cut_lineage(cut_pieces(documents, file, capacity, end_id, doc_id, text, words_kept))
     groups = max(1, round(pieces.count() / pieces_per_group))
     group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
 

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import shutil
 import subprocess
 import sys
 import tracemalloc
@@ -355,3 +356,20 @@ def test_word_tokenizer_remembers_as_many_words_as_the_job_asks_for():
     few = packing.word_tokenizer(file, words_kept=30)
     assert few.encode([text + " new" for text in texts])[0].startswith(ids[0])
     assert few.encode(texts) == ids and len(few.known) <= 30 and len(few.parts) <= 60
+
+
+def test_packing_tells_its_workers_how_many_words_to_remember(spark, tmp_path):
+    file = str(tmp_path / "word_bpe_49k.json")
+    shutil.copy(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), file)
+    made = [(i, f"word{i} other{i}, more{i}", "a") for i in range(200)]
+    assert packing.pack_documents(frame(spark, made), file, words_kept=30).count() == 200
+
+    def limits(batches):
+        import tokenizers
+
+        for batch in batches:
+            kept = [t.kept for name, t in vars(tokenizers).get("_word_tokenizers", {}).items() if name == file]
+            yield batch.slice(0, len(kept)).set_column(0, "id", pa.array(kept, pa.int64()))
+
+    found = {row[0] for row in spark.range(0, 64, 1, 32).mapInArrow(limits, "id long").collect()}
+    assert found == {30}
